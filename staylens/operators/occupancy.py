@@ -136,20 +136,30 @@ def room_nights(bookings: DataFrame, statuses: tuple[str, ...] | None = None) ->
     )
 
 
-def _nights_by_type(bookings: DataFrame, rooms: DataFrame, day_columns) -> DataFrame:
-    """Room-nights per room type and the given day-level grouping columns.
-
-    Nights are counted per room and day first (map-side combined), so the
-    join to rooms sees at most one row per room and day even for a room
-    that holds a large share of the bookings.
+def _typed_nights(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Nights of Confirmed stays in rooms with a type: room_type, curr_check_in.
+
+    Stays are matched to their room before they are expanded into nights,
+    so the join moves one row per booking rather than one per night (and
+    no row at all when the planner can broadcast rooms). The grouping that
+    follows is keyed by day and room type, which the calendar bounds, so
+    its map-side partial aggregation collapses the nights before any
+    shuffle, however busy a single room is.
     """
-    per_room_day = (
-        room_nights(bookings)
-        .groupBy("room_id", *day_columns)
-        .agg(F.count(F.lit(1)).alias("nights"))
+    stays = confirmed(bookings).where(F.col("check_out") > F.col("check_in")).select(
+        "room_id", "check_in", "check_out"
     )
     typed = room_types(rooms).where(F.col("room_type").isNotNull()).select("room_id", "room_type")
-    return per_room_day.join(typed, "room_id")
+    return stays.join(typed, "room_id").select(
+        "room_type", F.explode(F.sequence("check_in", F.date_sub("check_out", 1))).alias("curr_check_in")
+    )
+
+
+def _nights_by_type(bookings: DataFrame, rooms: DataFrame, day_columns) -> DataFrame:
+    """Room-nights per room type and the given day-level grouping columns."""
+    return _typed_nights(bookings, rooms).groupBy("room_type", *day_columns).agg(
+        F.count(F.lit(1)).alias("nights")
+    )
 
 
 def capacity_by_type(rooms: DataFrame) -> DataFrame:
@@ -168,11 +178,7 @@ def daily_occupancy(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
     Double bookings count twice, so the rate may exceed 100. Days without
     nights have no row.
     """
-    daily = (
-        _nights_by_type(bookings, rooms, ["curr_check_in"])
-        .groupBy("curr_check_in", "room_type")
-        .agg(F.sum("nights").alias("booked_rooms"))
-    )
+    daily = _nights_by_type(bookings, rooms, ["curr_check_in"]).withColumnRenamed("nights", "booked_rooms")
     return daily.join(capacity_by_type(rooms), "room_type").select(
         "curr_check_in",
         "room_type",
@@ -183,18 +189,15 @@ def daily_occupancy(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
 
 def monthly_occupancy(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
     """Room-nights per calendar month and room type over the nights the rooms could offer."""
-    nights = room_nights(bookings).select(
-        "room_id",
-        F.year("curr_check_in").alias("year"),
-        F.month("curr_check_in").alias("month"),
-        F.dayofmonth(F.last_day("curr_check_in")).alias("days"),
-    )
-    per_room = nights.groupBy("room_id", "year", "month", "days").agg(F.count(F.lit(1)).alias("nights"))
-    typed = room_types(rooms).where(F.col("room_type").isNotNull()).select("room_id", "room_type")
     monthly = (
-        per_room.join(typed, "room_id")
-        .groupBy("year", "month", "days", "room_type")
-        .agg(F.sum("nights").alias("room_nights"))
+        _typed_nights(bookings, rooms)
+        .groupBy(
+            F.year("curr_check_in").alias("year"),
+            F.month("curr_check_in").alias("month"),
+            F.dayofmonth(F.last_day("curr_check_in")).alias("days"),
+            "room_type",
+        )
+        .agg(F.count(F.lit(1)).alias("room_nights"))
     )
     return monthly.join(capacity_by_type(rooms), "room_type").select(
         F.col("year").cast("int").alias("year"),

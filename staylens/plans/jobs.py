@@ -393,3 +393,20 @@ def booking_status_merge(spark: SparkSession, root: str) -> DataFrame:
 def payments_after_cancellation_dated(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return st.payments_after_cancellation_dated(t.bookings, t.booking_changes, t.payments)
+
+
+# Predictive reports
+
+
+def churn_model(spark: SparkSession, root: str) -> DataFrame:
+    from staylens.operators import models
+
+    t = _t(spark, root)
+    return models.churn_model(t.customers, t.bookings, t.payments, AS_OF)
+
+
+def optimal_price_model(spark: SparkSession, root: str) -> DataFrame:
+    from staylens.operators import models
+
+    t = _t(spark, root)
+    return models.optimal_price_model(t.bookings, t.rooms)

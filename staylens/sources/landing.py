@@ -7,18 +7,20 @@ typed table per extract, quarantined rows as one table (with the table name,
 the reason and the row as JSON text), and a count per table is returned.
 
 Every run writes a fresh snapshot folder; nothing from an earlier run is
-appended to or removed.
+appended to or removed. The seven extracts are independent, so their jobs
+are submitted concurrently and share the cluster's cores.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions import room_type_label, status_code
-from staylens.plans.session import output_dir, reliable_checkpoint
+from staylens.plans.session import output_dir
 from staylens.plans.sinks import new_run_id
 from staylens.sources.schemas import SCHEMAS, TABLE_NAMES
 from staylens.sources.tables import DEFAULT_LAYOUT, load_table
@@ -54,25 +56,38 @@ def _normalized(table: str, df: DataFrame) -> list[Column]:
     return out
 
 
-def land_table(raw: DataFrame, table: str, target: str) -> tuple[DataFrame, DataFrame]:
-    """Land one extract under ``target``; return (count row, quarantined rows)."""
+def land_table(raw: DataFrame, table: str, target: str) -> DataFrame:
+    """Land one extract under ``target`` and return its one-row count report.
+
+    Kept rows go to ``<target>/<table>``, quarantined rows (table name,
+    reason, row as JSON text) to ``<target>/quarantine/<table>``. The
+    de-duplicated rows are persisted for the three passes over them; the
+    de-duplication is deterministic, so a lost block is simply recomputed.
+    """
     columns = raw.columns
     deduped = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    annotated = reliable_checkpoint(deduped.withColumn("_reason", _quarantine_reason(table, deduped)))
-    kept = annotated.where(F.col("_reason").isNull()).select(*_normalized(table, annotated))
-    kept.write.format("parquet").save(f"{target}/{table}")
-    quarantined = annotated.where(F.col("_reason").isNotNull()).select(
-        F.lit(table).alias("table_name"),
-        F.col("_reason").alias("reason"),
-        F.to_json(F.struct(*columns)).alias("row"),
+    annotated = deduped.withColumn("_reason", _quarantine_reason(table, deduped)).persist(
+        StorageLevel.MEMORY_AND_DISK
     )
-    counts = annotated.agg(
-        F.lit(table).alias("table_name"),
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows_read"),
-        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("rows_duplicate"),
-        F.count_if(F.col("_reason").isNotNull()).cast("bigint").alias("rows_quarantined"),
-    ).withColumn("rows_kept", F.col("rows_read") - F.col("rows_duplicate") - F.col("rows_quarantined"))
-    return counts, quarantined
+    try:
+        annotated.where(F.col("_reason").isNull()).select(*_normalized(table, annotated)).write.format(
+            "parquet"
+        ).save(f"{target}/{table}")
+        annotated.where(F.col("_reason").isNotNull()).select(
+            F.lit(table).alias("table_name"),
+            F.col("_reason").alias("reason"),
+            F.to_json(F.struct(*columns)).alias("row"),
+        ).write.format("parquet").save(f"{target}/quarantine/{table}")
+        counts = annotated.agg(
+            F.lit(table).alias("table_name"),
+            F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows_read"),
+            F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("rows_duplicate"),
+            F.count_if(F.col("_reason").isNotNull()).cast("bigint").alias("rows_quarantined"),
+        ).withColumn("rows_kept", F.col("rows_read") - F.col("rows_duplicate") - F.col("rows_quarantined"))
+        counts.write.format("parquet").save(f"{target}/landing_report/{table}")
+    finally:
+        annotated.unpersist()
+    return counts
 
 
 def land_hotel_tables(
@@ -81,19 +96,20 @@ def land_hotel_tables(
     """Land all seven extracts from ``raw_root``; return one count row per table.
 
     ``target`` defaults to a new run folder under the session's output
-    folder. Landed tables are registered as session views ``landed_<table>``.
+    folder. Landed tables are registered as session views ``landed_<table>``
+    and the quarantine as ``landed_quarantine``.
     """
     target = target or f"{output_dir(spark)}/landed/{new_run_id()}"
-    reports, quarantines = [], []
+
+    def land(table: str) -> None:
+        land_table(load_table(spark, raw_root, table, layout), table, target)
+
+    with ThreadPoolExecutor(max_workers=len(TABLE_NAMES)) as pool:
+        list(pool.map(land, TABLE_NAMES))
     for table in TABLE_NAMES:
-        counts, quarantined = land_table(load_table(spark, raw_root, table, layout), table, target)
-        reports.append(counts)
-        quarantines.append(quarantined)
         spark.read.schema(SCHEMAS[table]).parquet(f"{target}/{table}").createOrReplaceTempView(f"landed_{table}")
-    reduce(DataFrame.unionByName, quarantines).write.format("parquet").save(f"{target}/quarantine")
-    report = reduce(DataFrame.unionByName, reports)
-    report.write.format("parquet").save(f"{target}/landing_report")
-    return spark.read.parquet(f"{target}/landing_report").select(
+    spark.read.parquet(f"{target}/quarantine/*").createOrReplaceTempView("landed_quarantine")
+    return spark.read.parquet(*[f"{target}/landing_report/{t}" for t in TABLE_NAMES]).select(
         "table_name", "rows_read", "rows_duplicate", "rows_quarantined", "rows_kept"
     )
 
