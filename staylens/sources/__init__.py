@@ -7,7 +7,7 @@ from staylens.sources.schemas import (
     TABLE_NAMES,
     ForeignKey,
 )
-from staylens.sources.tables import HotelTables, load_table, scan_bookings, scan_rooms
+from staylens.sources.tables import HotelTables, load_jdbc_table, load_table, scan_bookings, scan_rooms
 
 __all__ = [
     "FOREIGN_KEYS",
@@ -16,6 +16,7 @@ __all__ = [
     "TABLE_NAMES",
     "ForeignKey",
     "HotelTables",
+    "load_jdbc_table",
     "load_table",
     "scan_bookings",
     "scan_rooms",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.sources.schemas import SCHEMAS, TABLE_NAMES
 
@@ -69,6 +70,46 @@ class HotelTables:
         return {name: self.table(name) for name in TABLE_NAMES}
 
 
+def load_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    source_table: str | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read one table straight from the reservation database over JDBC.
+
+    With ``partition_column`` and its bounds, Spark opens ``num_partitions``
+    connections that each read one range of the column, so a large table is
+    read in parallel instead of through one connection. The result is cast
+    to the declared schema, so the reports see the same types as from
+    Parquet. The JDBC driver of the database must be on the classpath.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", source_table or name)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower_bound))
+            .option("upperBound", str(upper_bound))
+            .option("numPartitions", str(num_partitions or 1))
+        )
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    raw = reader.load()
+    schema = SCHEMAS[name]
+    present = {c.lower(): c for c in raw.columns}
+    return raw.select(
+        *[
+            (F.col(present[f.name.lower()]) if f.name.lower() in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
 def scan_rooms(rooms: DataFrame) -> DataFrame:
     """Every rooms row and column with the declared types, values unchanged."""
     return rooms.select("room_id", "room_type", "price_per_night", "status")
