@@ -293,7 +293,7 @@ WITH seg AS ({per_segment}),
 tot AS (SELECT sum(count) AS total FROM seg)
 SELECT rfm_segment, count, CAST((2000 * count + total) // (2 * total) AS DOUBLE) / 10 AS percent FROM seg, tot
 UNION ALL
-SELECT 'Total', coalesce(sum(count), 0), 100.0 FROM seg
+SELECT 'Total', CAST(coalesce(sum(count), 0) AS BIGINT), 100.0 FROM seg
 """
 
 RFM_DISTRIBUTION_SQL = _DISTRIBUTION.format(
