@@ -267,8 +267,10 @@ def conflict_groups(bookings: DataFrame) -> DataFrame:
     island on the calendar: sorted by check-in, a new island starts when a
     stay begins on or after the latest check-out seen so far. Stays with the
     same check-in always overlap, so the sweep runs over one row per room
-    and check-in day (at most the number of days in the data per room, even
-    for the busiest room) instead of over the bookings themselves.
+    and check-in day, carrying that day's booking count and smallest id, at
+    most the number of days in the data per room even for the busiest room.
+    Group sizes and ids come from the same small table, and the bookings are
+    joined to it once, on (room_id, check_in).
 
     One row per booking in a group of at least two: group_id is the smallest
     booking_id of the group.
@@ -276,21 +278,26 @@ def conflict_groups(bookings: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
     stays = _stays(bookings)
-    starts = stays.groupBy("room_id", "check_in").agg(F.max("check_out").alias("last_out"))
+    starts = stays.groupBy("room_id", "check_in").agg(
+        F.max("check_out").alias("last_out"),
+        F.count(F.lit(1)).alias("n"),
+        F.min("booking_id").alias("first_id"),
+    )
     by_day = Window.partitionBy("room_id").orderBy("check_in")
     reach = F.max("last_out").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
-    islands = (
+    island = Window.partitionBy("room_id", "island")
+    days = (
         starts.withColumn("opens", F.when(reach.isNull() | (F.col("check_in") >= reach), 1).otherwise(0))
         .withColumn("island", F.sum("opens").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
-        .select("room_id", "check_in", "island")
-    )
-    members = stays.join(islands, ["room_id", "check_in"]).select("booking_id", "room_id", "island")
-    groups = (
-        members.groupBy("room_id", "island")
-        .agg(F.min("booking_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+        .select(
+            "room_id",
+            "check_in",
+            F.min("first_id").over(island).alias("group_id"),
+            F.sum("n").over(island).alias("group_size"),
+        )
         .where(F.col("group_size") > 1)
     )
-    return members.join(groups, ["room_id", "island"]).select(
+    return stays.join(days, ["room_id", "check_in"]).select(
         "booking_id", "room_id", "group_id", F.col("group_size").cast("bigint").alias("group_size")
     )
 
