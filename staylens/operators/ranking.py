@@ -85,6 +85,42 @@ def ntile(df: DataFrame, order: list[Column], tiles: int, out: str) -> DataFrame
     return ranked.withColumn(out, ntile_of_rank("_tile_rank", "_tile_n", tiles)).drop("_tile_rank", "_tile_n")
 
 
+def ntiles(df: DataFrame, keys: dict[str, Column], tie: str, tiles: int) -> DataFrame:
+    """Add one NTILE column per entry of ``keys``, all from a single ranked pass.
+
+    Each key is ranked ascending with NULL first, ties broken by ``tie``
+    (NULL first), which must identify the rows of ``df``. Rather than one
+    range shuffle and one checkpoint per key, the rows are stacked once per
+    key (the key's position leads the sort, the other keys are blanked) and
+    ranked together; the row counts of earlier keys are then subtracted and
+    the tiles are pivoted back to one row per ``tie``. Only the first copy
+    of a row carries the other columns through the shuffles.
+    """
+    names = list(keys)
+    if not names:
+        return df
+    sort_cols = [f"_s{i}" for i in range(len(names))]
+    carried = [c for c in df.columns if c != tie]
+    base = df.select(F.col(tie), *[F.col(c) for c in carried], *[keys[n].alias(s) for n, s in zip(names, sort_cols)])
+    position = F.col("_m")
+    stacked = base.select(F.explode(F.sequence(F.lit(0), F.lit(len(names) - 1))).alias("_m"), "*").select(
+        "_m",
+        tie,
+        *[F.when(position == 0, F.col(c)).alias(c) for c in carried],
+        *[F.when(position == i, F.col(s)).alias(s) for i, s in enumerate(sort_cols)],
+    )
+    order = [position.asc(), *[F.col(s).asc_nulls_first() for s in sort_cols], F.col(tie).asc_nulls_first()]
+    ranked = global_rank(stacked, order, rank_col="_tile_rank", total_col="_tile_n")
+    per_key = (F.col("_tile_n") / len(names)).cast("long")
+    tiled = ranked.withColumn(
+        "_tile", ntile_of_rank(F.col("_tile_rank") - position * per_key, per_key, tiles)
+    )
+    return tiled.groupBy(tie).agg(
+        *[F.first(F.when(position == 0, F.struct(F.col(c).alias("v"))), ignorenulls=True)["v"].alias(c) for c in carried],
+        *[F.max(F.when(position == i, F.col("_tile"))).alias(n) for i, n in enumerate(names)],
+    ).select(*df.columns, *names)
+
+
 def top_percent_sum(df: DataFrame, value: str, key: str, percent: float) -> DataFrame:
     """Sum of ``value`` over the top ``ceil(n * percent / 100)`` rows by ``value``.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions import rounded_share
 from staylens.operators.common import one_row
-from staylens.operators.ranking import ntile
+from staylens.operators.ranking import ntiles
 
 DEFAULT_AS_OF = dt.date(2025, 2, 11)
 
@@ -91,22 +91,26 @@ def rfm_metrics(bookings: DataFrame, payments: DataFrame, as_of: dt.date = DEFAU
     )
 
 
-def _score(metrics: DataFrame, recency_order: Column, tiles: int = 5) -> DataFrame:
-    by_id = F.col("customer_id").asc_nulls_first()
-    scored = ntile(metrics, [recency_order, by_id], tiles, "r")
-    scored = ntile(scored, [F.col("frequency").asc_nulls_first(), by_id], tiles, "f")
-    scored = ntile(scored, [F.col("monetary").asc_nulls_first(), by_id], tiles, "m")
+def _score(metrics: DataFrame, recency_key: Column, tiles: int = 5) -> DataFrame:
+    """r, f and m tiles; every key ascending with NULL first, ties by customer id."""
+    scored = ntiles(
+        metrics.select("customer_id", "recency", "frequency", "monetary"),
+        {"r": recency_key, "f": F.col("frequency"), "m": F.col("monetary")},
+        "customer_id",
+        tiles,
+    )
     return scored.select("customer_id", "recency", "frequency", "monetary", "r", "f", "m")
 
 
 def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
     """Five-tile scores with every metric ranked ascending, NULL first, as originally written."""
-    return _score(metrics, F.col("recency").asc_nulls_first(), tiles)
+    return _score(metrics, F.col("recency"), tiles)
 
 
 def rfm_scores_fixed(metrics: DataFrame, tiles: int = 5) -> DataFrame:
     """Five-tile scores with recency ranked descending (NULL first), so recent payers score high."""
-    return _score(metrics, F.col("recency").desc_nulls_first(), tiles)
+    # Negated recency ascending is recency descending, and NULL stays first.
+    return _score(metrics, -F.col("recency").cast("long"), tiles)
 
 
 def _approx_tile(metrics: DataFrame, key: Column, tiles: int, out: str, accuracy: int) -> DataFrame:

@@ -30,6 +30,26 @@ def test_distributed_ntile_matches_window_ntile(spark, partitions):
     assert diff.count() == 0
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_single_pass_ntiles_match_window_ntiles(spark, partitions):
+    """Several tiles ranked in one pass equal one window NTILE per key, NULL keys and a NULL id included."""
+    rows = [(i, (i * 31) % 7 if i % 5 else None, float(i % 4), f"x{i}") for i in range(1, 258)]
+    rows.append((None, 3, None, "no id"))
+    df = spark.createDataFrame(rows, "id long, a long, b double, note string").repartition(partitions)
+    ours = ranking.ntiles(df, {"ta": F.col("a"), "tb": -F.col("b")}, "id", 4)
+    by_id = F.col("id").asc_nulls_first()
+    reference = df.select(
+        "id",
+        "note",
+        F.ntile(4).over(Window.orderBy(F.col("a").asc_nulls_first(), by_id)).alias("ta"),
+        F.ntile(4).over(Window.orderBy(F.col("b").desc_nulls_first(), by_id)).alias("tb"),
+    )
+    assert ours.columns == ["id", "a", "b", "note", "ta", "tb"]
+    assert ours.count() == len(rows)
+    ours = ours.select("id", "note", "ta", "tb")
+    assert ours.exceptAll(reference).count() == 0 and reference.exceptAll(ours).count() == 0
+
+
 def test_top_percent_sum_ignores_ties(spark):
     df = spark.createDataFrame([(i, 5 if i <= 6 else i) for i in range(1, 21)], "k long, v long")
     # 20 rows, top 10 % = 2 rows: the two largest values, 20 and 19.
