@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -125,9 +126,16 @@ def churn_model(
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
-    model = pipeline.fit(labelled.where(~F.col("_holdout")))
-    held_out = model.transform(labelled.where(F.col("_holdout")))
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(held_out)
+    # Fitting the scaler, the iterations of the regression and the held-out
+    # evaluation all read the labelled features; build them once. A lost
+    # block is recomputed from the same deterministic aggregation.
+    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = pipeline.fit(labelled.where(~F.col("_holdout")))
+        held_out = model.transform(labelled.where(F.col("_holdout")))
+        auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(held_out)
+    finally:
+        labelled.unpersist()
 
     current = customer_features(customers, bookings, payments, as_of)
     probability = vector_to_array(F.col("probability"))[1]
