@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions import room_type_label, status_code
 from staylens.plans.session import output_dir
-from staylens.plans.sinks import new_run_id
+from staylens.plans.sinks import latest_run, new_run_id
 from staylens.sources.schemas import SCHEMAS, TABLE_NAMES
 from staylens.sources.tables import DEFAULT_LAYOUT, load_table
 
@@ -41,10 +41,10 @@ def _quarantine_reason(table: str, df: DataFrame) -> Column:
     return reason
 
 
-def _normalized(table: str, df: DataFrame) -> list[Column]:
+def _normalized(table: str, columns: list[str]) -> list[Column]:
     """Output columns: codes normalized, everything else unchanged."""
     out = []
-    for name in df.columns:
+    for name in columns:
         if table == "bookings" and name == "status":
             out.append(status_code("status").alias("status"))
         elif table == "booking_changes" and name == "new_status":
@@ -70,7 +70,7 @@ def land_table(raw: DataFrame, table: str, target: str) -> DataFrame:
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        annotated.where(F.col("_reason").isNull()).select(*_normalized(table, annotated)).write.format(
+        annotated.where(F.col("_reason").isNull()).select(*_normalized(table, columns)).write.format(
             "parquet"
         ).save(f"{target}/{table}")
         annotated.where(F.col("_reason").isNotNull()).select(
@@ -97,7 +97,9 @@ def land_hotel_tables(
 
     ``target`` defaults to a new run folder under the session's output
     folder. Landed tables are registered as session views ``landed_<table>``
-    and the quarantine as ``landed_quarantine``.
+    and the quarantine as ``landed_quarantine``. The combined count report
+    is written last, to ``<target>/report``; its commit marks the run as
+    complete for ``read_landed``.
     """
     target = target or f"{output_dir(spark)}/landed/{new_run_id()}"
 
@@ -109,9 +111,27 @@ def land_hotel_tables(
     for table in TABLE_NAMES:
         spark.read.schema(SCHEMAS[table]).parquet(f"{target}/{table}").createOrReplaceTempView(f"landed_{table}")
     spark.read.parquet(f"{target}/quarantine/*").createOrReplaceTempView("landed_quarantine")
-    return spark.read.parquet(*[f"{target}/landing_report/{t}" for t in TABLE_NAMES]).select(
-        "table_name", "rows_read", "rows_duplicate", "rows_quarantined", "rows_kept"
-    )
+    columns = ["table_name", "rows_read", "rows_duplicate", "rows_quarantined", "rows_kept"]
+    spark.read.parquet(*[f"{target}/landing_report/{t}" for t in TABLE_NAMES]).select(*columns).coalesce(1).write.format(
+        "parquet"
+    ).save(f"{target}/report")
+    return spark.read.parquet(f"{target}/report").select(*columns)
+
+
+def read_landed(spark: SparkSession, table: str, landed_root: str | None = None) -> DataFrame:
+    """A landed table from the newest landing run in which every table was landed.
+
+    ``landed_root`` defaults to the session's ``<output>/landed``. A run
+    counts once its combined count report is committed, so readers
+    in any session switch from one run's tables to the next run's all at
+    once.
+    """
+    root = landed_root or f"{output_dir(spark)}/landed"
+    marker = "report/_SUCCESS"
+    run = latest_run(spark, root, marker)
+    if run is None:
+        raise FileNotFoundError(f"no complete landing run under {root}")
+    return spark.read.schema(SCHEMAS[table]).parquet(f"{run}/{table}")
 
 
 # Reference SQL (DuckDB) for the landing report, over views named after the tables.
