@@ -140,3 +140,51 @@ SELECT room_type, CAST(h AS DOUBLE) / 100 AS cancellation_rate,
          / 1000000 AS avr_cancl_rate
 FROM g
 """
+
+_LEAD = "date_diff('day', CAST(b.created_at AS DATE), b.check_in)"
+_NIGHTS = "date_diff('day', b.check_in, b.check_out)"
+
+CANCELLATION_REASONS_SQL = f"""
+WITH channel AS (
+  SELECT booking_id, source AS cancel_channel
+  FROM (SELECT booking_id, source,
+               row_number() OVER (PARTITION BY booking_id ORDER BY changed_at DESC, change_id DESC) AS k
+        FROM booking_changes WHERE {_STATUS.format(c='new_status')} = 'Cancelled')
+  WHERE k = 1
+),
+traits AS (
+  SELECT coalesce({_STATUS.format(c='b.status')} = 'Cancelled', false) AS cancelled,
+         CASE WHEN {_LEAD} < 0 THEN 'before creation' WHEN {_LEAD} <= 7 THEN '0-7 days'
+              WHEN {_LEAD} <= 30 THEN '8-30 days' WHEN {_LEAD} <= 90 THEN '31-90 days'
+              ELSE 'over 90 days' END AS lead_time,
+         CASE WHEN {_NIGHTS} IS NULL OR {_NIGHTS} <= 0 THEN 'no nights' WHEN {_NIGHTS} <= 2 THEN '1-2 nights'
+              WHEN {_NIGHTS} <= 6 THEN '3-6 nights' ELSE '7+ nights' END AS stay_length,
+         coalesce({_TYPE.format(c='r.room_type')}, 'unknown') AS room_type,
+         CASE quarter(b.check_in) WHEN 1 THEN 'Winter' WHEN 2 THEN 'Spring' WHEN 3 THEN 'Summer'
+              WHEN 4 THEN 'Autumn' END AS season,
+         CASE WHEN length(trim(b.special_request)) > 0 THEN 'with request' ELSE 'no request' END AS request,
+         coalesce(lower(trim(c.cancel_channel)), 'none recorded') AS cancel_channel
+  FROM bookings b
+  LEFT JOIN channel c ON c.booking_id = b.booking_id
+  LEFT JOIN rooms r ON r.room_id = b.room_id
+),
+stacked AS (
+  SELECT 'lead_time' AS factor, lead_time AS value, cancelled FROM traits
+  UNION ALL SELECT 'stay_length', stay_length, cancelled FROM traits
+  UNION ALL SELECT 'room_type', room_type, cancelled FROM traits
+  UNION ALL SELECT 'season', season, cancelled FROM traits
+  UNION ALL SELECT 'request', request, cancelled FROM traits
+  UNION ALL SELECT 'cancel_channel', cancel_channel, cancelled FROM traits
+),
+by_value AS (
+  SELECT factor, value, count(*) AS bookings, count(*) FILTER (WHERE cancelled) AS cancelled
+  FROM stacked GROUP BY factor, value
+),
+overall AS (SELECT count(*) AS all_n, count(*) FILTER (WHERE cancelled) AS all_c FROM traits)
+SELECT factor, value, bookings, cancelled,
+       CAST((20000 * CAST(cancelled AS HUGEINT) + bookings) // (2 * bookings) AS DOUBLE) / 100 AS cancellation_rate,
+       CASE WHEN all_c > 0 THEN
+         CAST((2000 * CAST(cancelled AS HUGEINT) * all_n + CAST(bookings AS HUGEINT) * all_c)
+              // (2 * CAST(bookings AS HUGEINT) * all_c) AS DOUBLE) / 1000 END AS lift
+FROM by_value, overall
+"""
