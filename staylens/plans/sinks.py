@@ -44,6 +44,13 @@ def publish(df: DataFrame, table: str, partition_by: list[str] | None = None, ru
     return published
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the cluster's file system client."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def latest_run(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> str | None:
     """Path of the newest ``run-*`` folder under ``folder`` that holds ``marker``.
 

@@ -1,36 +1,80 @@
 """Payment streams: exactly-once ingest and late-payment alerts.
 
-Both use Spark's file sink, which commits each micro-batch's files in a
-metadata log, so readers never see a replayed batch twice, together with
-streaming de-duplication on payment_id (state kept in the checkpoint), so
-a re-delivered payment is stored, or alerted, once.
+The ingest keeps no streaming state. The payments table is partitioned by
+the UTC month of recorded_at, and copies of a payment are identical, so a
+re-delivered payment always falls in the partition of its first delivery.
+Each micro-batch drops its own copies, then anti-joins against the stored
+rows of only the months it touches (reading just the key column), and
+appends what is new. The state the
+stream would otherwise keep (every payment id ever seen) is replaced by a
+lookup that scales with the batch, not the history, and a micro-batch
+replayed after a failure finds its rows stored and writes nothing twice.
+
+The alert stream uses Spark's file sink, which commits each micro-batch's
+files in a metadata log, with streaming de-duplication on payment_id; only
+alerting payments enter that state.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
-from staylens.functions import CANCELLED, PENDING, is_status, status_code
+from staylens.functions import CANCELLED, PENDING, is_status, status_code, utc_date
+from staylens.plans.sinks import path_exists
 from staylens.sources.schemas import SCHEMAS
 from staylens.streaming.sources import read_stream, run_until_caught_up
 
 PAYMENT_COLUMNS = [f.name for f in SCHEMAS["payments"].fields]
+PARTITION_COLUMN = "recorded_month"
+_STORED_SCHEMA = StructType([*SCHEMAS["payments"].fields, StructField(PARTITION_COLUMN, DateType(), True)])
 ALERT_COLUMNS = ["booking_id", "payment_id", "check_in", "payment_date", "status"]
 
 
+def append_new_payments(table: str):
+    """foreachBatch body: append the batch's payments not yet stored in ``table``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = (
+            batch.where(F.col("payment_id").isNotNull())
+            .dropDuplicates(["payment_id"])
+            .withColumn(PARTITION_COLUMN, F.trunc(utc_date("recorded_at"), "month"))
+        )
+        if path_exists(spark, table):
+            # The months a batch touches are bounded by the calendar; listing
+            # them lets the scan of the stored table read only those folders.
+            months = [r[0] for r in fresh.select(PARTITION_COLUMN).distinct().collect()]
+            if not months:
+                return
+            stored = (
+                spark.read.schema(_STORED_SCHEMA)
+                .parquet(table)
+                .where(F.col(PARTITION_COLUMN).isin(months))
+                .select(PARTITION_COLUMN, "payment_id")
+            )
+            fresh = fresh.join(stored, [PARTITION_COLUMN, "payment_id"], "left_anti")
+        fresh.select(*PAYMENT_COLUMNS, PARTITION_COLUMN).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(
+            table
+        )
+
+    return write
+
+
 def start_payment_ingest(
     spark: SparkSession, payments_folder: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None
 ):
     """Append each distinct payment landed so far to the payments table at ``table``."""
     payments = read_stream(spark, "payments", payments_folder, max_files_per_trigger)
-    distinct = payments.where(F.col("payment_id").isNotNull()).dropDuplicates(["payment_id"])
-    writer = distinct.writeStream.format("parquet").option("path", table).outputMode("append")
+    writer = payments.writeStream.foreachBatch(append_new_payments(table))
     return run_until_caught_up(writer, checkpoint)
 
 
 def read_payments_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS["payments"]).parquet(table).select(*PAYMENT_COLUMNS)
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], SCHEMAS["payments"])
+    return spark.read.schema(_STORED_SCHEMA).parquet(table).select(*PAYMENT_COLUMNS)
 
 
 def start_late_payment_alerts(
