@@ -44,3 +44,12 @@ def test_micro_batches_store_each_payment_once(spark):
 def test_missing_table_reads_as_empty(spark):
     missing = tempfile.mkdtemp(prefix="payments-") + "/never-written"
     assert payments.read_payments_table(spark, missing).count() == 0
+
+
+def test_empty_first_batch_then_payments(spark):
+    table = tempfile.mkdtemp(prefix="payments-") + "/table"
+    write = payments.append_new_payments(table)
+    write(spark.createDataFrame([], SCHEMAS["payments"]), 0)
+    assert payments.read_payments_table(spark, table).count() == 0
+    write(spark.createDataFrame([_row(7, 1, "2024-05-05")], SCHEMAS["payments"]), 1)
+    assert [r["payment_id"] for r in payments.read_payments_table(spark, table).collect()] == [7]
