@@ -53,3 +53,24 @@ def test_empty_first_batch_then_payments(spark):
     assert payments.read_payments_table(spark, table).count() == 0
     write(spark.createDataFrame([_row(7, 1, "2024-05-05")], SCHEMAS["payments"]), 1)
     assert [r["payment_id"] for r in payments.read_payments_table(spark, table).collect()] == [7]
+
+
+def test_replayed_alert_batches_store_each_alert_once(spark):
+    table = tempfile.mkdtemp(prefix="alerts-") + "/table"
+    write = payments.append_new_alerts(table)
+    schema = "booking_id long, payment_id long, check_in date, payment_date date, status string"
+    first = spark.createDataFrame(
+        [
+            (10, 1, dt.date(2024, 1, 1), dt.date(2024, 1, 9), "Cancelled"),
+            (10, 1, dt.date(2024, 1, 1), dt.date(2024, 1, 9), "Cancelled"),  # a copy
+            (11, None, dt.date(2024, 2, 1), dt.date(2024, 3, 2), "Pending"),  # made-up row without payment id
+        ],
+        schema,
+    )
+    write(first, 0)
+    write(first, 0)  # replayed after a failure
+    write(spark.createDataFrame([(12, 5, dt.date(2024, 1, 1), dt.date(2024, 1, 20), "Pending")], schema), 1)
+    stored = payments.read_alerts(spark, table)
+    assert stored.columns == payments.ALERT_COLUMNS
+    assert sorted((r["booking_id"], r["payment_id"]) for r in stored.collect()) == [(10, 1), (11, None), (12, 5)]
+    assert payments.read_alerts(spark, table + "-missing").count() == 0
