@@ -44,9 +44,11 @@ def current_status(bookings: DataFrame, change_log: DataFrame) -> DataFrame:
     change_id, then each booking's changes reduce to their latest by
     (changed_at, change_id); both steps are map-side combined, so even a
     booking with a huge number of changes is not gathered in one place.
+    Changes of unknown bookings fall away in the final join from bookings,
+    after the reduction, so the feed is never joined row by row.
     Bookings without a change keep their own normalized status.
     """
-    distinct = change_log.join(bookings.select("booking_id"), "booking_id", "left_semi").dropDuplicates(["change_id"])
+    distinct = change_log.dropDuplicates(["change_id"])
     latest = distinct.groupBy("booking_id").agg(
         F.max_by(F.struct("status", "changed_at"), F.struct("changed_at", "change_id")).alias("last"),
         F.count(F.lit(1)).alias("change_count"),
