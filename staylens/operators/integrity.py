@@ -38,14 +38,23 @@ def primary_key_audit(tables: dict[str, DataFrame], keys: dict[str, str] = PRIMA
 
 def _reference_audit(fk: ForeignKey, tables: dict[str, DataFrame]) -> DataFrame:
     child = tables[fk.table].groupBy(F.col(fk.column).alias("ref")).agg(F.count(F.lit(1)).alias("n"))
-    parent = tables[fk.parent].select(F.col(fk.parent_column).alias("ref")).where(F.col("ref").isNotNull())
-    orphans = child.where(F.col("ref").isNotNull()).join(parent, "ref", "left_anti")
-    totals = child.agg(
+    parent = (
+        tables[fk.parent]
+        .select(F.col(fk.parent_column).alias("ref"))
+        .where(F.col("ref").isNotNull())
+        .distinct()
+        .withColumn("known", F.lit(True))
+    )
+    # One row per referenced value on each side, so the join cannot multiply
+    # rows, and one aggregate gives every count.
+    counted = child.join(parent, "ref", "left").agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
         F.coalesce(F.sum(F.when(F.col("ref").isNull(), F.col("n"))), F.lit(0)).alias("null_refs"),
+        F.coalesce(F.sum(F.when(F.col("ref").isNotNull() & F.col("known").isNull(), F.col("n"))), F.lit(0)).alias(
+            "orphan_rows"
+        ),
     )
-    missing = orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_rows"))
-    return totals.crossJoin(missing).select(
+    return counted.select(
         F.lit(fk.table).alias("table_name"),
         F.lit(fk.column).alias("column_name"),
         F.lit(fk.parent).alias("references_table"),
@@ -59,9 +68,9 @@ def _reference_audit(fk: ForeignKey, tables: dict[str, DataFrame]) -> DataFrame:
 def foreign_key_audit(tables: dict[str, DataFrame], relations: tuple[ForeignKey, ...] = FOREIGN_KEYS) -> DataFrame:
     """Rows, NULL references and orphan rows of each foreign key.
 
-    The child column is counted per value first, so the anti join against
-    the parent keys sees one row per referenced value, however often a
-    value repeats.
+    The child column is counted per value first and the parent keys are
+    made distinct, so the join between them sees one row per referenced
+    value on each side, however often a value repeats.
     """
     return reduce(DataFrame.unionByName, [_reference_audit(fk, tables) for fk in relations])
 
