@@ -13,6 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from staylens.llm.rows import NO_ID
+
 SLICE_BYTES = 2 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -40,7 +42,8 @@ class TextSlice:
 def text_slices(batches, size: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """Cut batches with columns ``doc_id`` and ``text`` into slices of about ``size`` bytes.
 
-    A text is never cut: a slice holds one row at least. Null texts are empty.
+    A text is never cut: a slice holds one row at least. Null texts are empty,
+    and null ids the smallest number there is.
     """
     for batch in batches:
         if not batch.num_rows:
@@ -49,7 +52,7 @@ def text_slices(batches, size: int = SLICE_BYTES) -> Iterator[TextSlice]:
         text = text.cast(pa.large_binary()).fill_null(b"")
         offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
         data = np.frombuffer(text.buffers()[2] or b"", np.uint8)
-        ids = batch.column(batch.schema.get_field_index("doc_id")).to_numpy(zero_copy_only=False)
+        ids = batch.column(batch.schema.get_field_index("doc_id")).cast(pa.int64()).fill_null(NO_ID).to_numpy()
         at = 0
         while at < len(ids):
             end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)

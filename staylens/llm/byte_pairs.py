@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from staylens.llm.bpe import read_file
 from staylens.llm.buffers import text_slices
+from staylens.llm.rows import documents, with_missing_ids
 from staylens.llm.segments import SPLIT_PATTERN, rank_memory, spaced_segments
 
 
@@ -36,7 +37,7 @@ def encode(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> Dat
             memory.forget_long()
             yield pa.record_batch({"doc_id": pa.array(part.doc_ids), "ids": pa.array(ids, pa.binary())})
 
-    return docs.select("doc_id", "text").mapInArrow(tasks, "doc_id long, ids binary")
+    return with_missing_ids(documents(docs).mapInArrow(tasks, "doc_id long, ids binary"))
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:

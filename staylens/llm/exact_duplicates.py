@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.llm.rows import chosen_documents, documents, with_missing_ids
 from staylens.plans.session import reliable_checkpoint
 
 HEAVY = 1000
@@ -20,8 +21,8 @@ COUNTERS = 20_000
 
 
 def normalized(text: Column) -> Column:
-    """The text with every run of ASCII white space as one space; null is empty."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    """The text with every run of ASCII white space as one space."""
+    return F.regexp_replace(text, r"[\x20\x09-\x0D]+", " ")
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -31,7 +32,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     ``group_size``, ``kept`` and ``text_sha256`` of the normalized text. Null
     and empty texts are equal.
     """
-    digests = reliable_checkpoint(docs.select("doc_id", F.sha2(normalized(F.col("text")), 256).alias("text_sha256")))
+    digests = reliable_checkpoint(
+        documents(docs).select("doc_id", F.sha2(normalized(F.col("text")), 256).alias("text_sha256"))
+    )
     frequent = digests.agg(F.expr(f"approx_top_k(text_sha256, {HEAVY}, {COUNTERS})").alias("top")).select(
         F.explode("top.item").alias("text_sha256")
     )
@@ -46,6 +49,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", "text_sha256", F.min("doc_id").over(same_text).alias("keep_id"),
         F.count(F.lit(1)).over(same_text).alias("group_size"),
     )
-    return marked.where("keep_id IS NOT NULL").unionByName(rest).select(
+    found = marked.where("keep_id IS NOT NULL").unionByName(rest).select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
     )
+    return with_missing_ids(found, "doc_id", "keep_id")
+
+
+def without_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that stay of each group of equal texts."""
+    return chosen_documents(docs, exact_duplicates(docs).where("kept").select("doc_id"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.buffers import hash_spans, mix, text_slices
+from staylens.llm.rows import documents, with_missing_ids
 
 # Shortest, usual and longest chunk in bytes. The gear hash sees 32 bytes, no more than the shortest chunk.
 SHORTEST, USUAL, LONGEST = 32, 64, 256
@@ -105,14 +106,14 @@ def fingerprints(docs: DataFrame) -> DataFrame:
             found = [to_string(c) for c in chunk_sets(part.data, part.offsets)]
             yield pa.record_batch({"doc_id": pa.array(part.doc_ids), "fingerprint": pa.array(found, pa.string())})
 
-    return docs.select("doc_id", "text").mapInArrow(tasks, "doc_id long, fingerprint string")
+    return with_missing_ids(documents(docs).mapInArrow(tasks, "doc_id long, fingerprint string"))
 
 
 def _in_descending_ranges(docs: DataFrame, parts: int) -> DataFrame:
     """Documents in ``parts`` ranges of descending id, each followed by the first document of the next range.
 
     Only ids are read to find the ranges. The last range is followed by the
-    very first document.
+    very first document. Rows with the same id follow each other by text.
     """
     spark = docs.sparkSession
     cuts = docs.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 1 / (4 * parts)) if parts > 1 else []
@@ -124,10 +125,9 @@ def _in_descending_ranges(docs: DataFrame, parts: int) -> DataFrame:
     follows = [(tops[i - 1][1], tops[i][0]) for i in range(len(tops))]
     lent = spark.createDataFrame(follows, "_lent long, _to int")
     lent = ranged.join(F.broadcast(lent), F.col("doc_id") == F.col("_lent"))
-    rows = ranged.withColumn("_follows", F.lit(False)).unionByName(
-        lent.select(*docs.columns, F.col("_to").alias("_range"), F.lit(True).alias("_follows"))
-    )
-    return rows.repartitionById(len(splits) - 1, F.col("_range")).sortWithinPartitions("_follows", F.desc("doc_id"))
+    lent = lent.groupBy("doc_id", F.col("_to").alias("_range")).agg(F.min("text").alias("text"))
+    rows = ranged.withColumn("_follows", F.lit(False)).unionByName(lent.withColumn("_follows", F.lit(True)))
+    return rows.repartitionById(len(splits) - 1, F.col("_range")).sortWithinPartitions("_follows", F.desc("doc_id"), "text")
 
 
 EDIT_SCHEMA = (
@@ -164,7 +164,8 @@ def edit_resistance(docs: DataFrame) -> DataFrame:
                 pa.array(map(containment, own, new), pa.float64()), pa.array(map(containment, own, own[1:]), pa.float64()),
             ], EDIT_NAMES)
 
-    return _in_descending_ranges(docs.select("doc_id", "text"), parts).select("doc_id", "text").mapInArrow(tasks, EDIT_SCHEMA)
+    ranges = _in_descending_ranges(documents(docs), parts)
+    return with_missing_ids(ranges.select("doc_id", "text").mapInArrow(tasks, EDIT_SCHEMA))
 
 
 EDIT_NAMES = [column.split()[0] for column in EDIT_SCHEMA.split(", ")]

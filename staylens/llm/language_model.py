@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.buffers import TextSlice, expand, hash_spans, mix, split_by, squeeze, text_slices
+from staylens.llm.rows import documents, with_missing_ids
 from staylens.plans.session import output_dir
 
 END, START = np.uint64(1), np.uint64(2)
@@ -212,7 +213,7 @@ def train(docs: DataFrame) -> LanguageModel:
         ]
         yield pa.record_batch([pa.array([list(map(int, totals))], pa.list_(pa.int64()))], ["totals"])
 
-    counted = docs.select("doc_id", "text").mapInArrow(count, "shard int, counts binary")
+    counted = documents(docs).mapInArrow(count, "shard int, counts binary")
     words = counted.repartitionById(shards, F.col("shard")).mapInArrow(by_first, "shard int, words binary, by_count array<long>")
     totals = words.repartitionById(shards, F.col("shard")).mapInArrow(by_word, "totals array<long>")
     n = totals.agg(*[F.coalesce(F.sum(F.col("totals")[i]), F.lit(0)) for i in range(12)]).first()
@@ -295,4 +296,5 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(chance, starts)),
             ], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(tasks, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    scored = documents(docs).mapInArrow(tasks, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return with_missing_ids(scored)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm.bpe import PairTable
 from staylens.llm.buffers import text_slices
+from staylens.llm.rows import documents, with_missing_ids
 from staylens.llm.segments import SegmentMemory
 
 UNDETERMINED = "und"
@@ -207,7 +208,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             names, scores = _judge(part, model)
             yield pa.record_batch([pa.array(part.doc_ids), pa.array(names), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(tasks, "doc_id long, lang_pred string, score double")
+    return with_missing_ids(documents(docs).mapInArrow(tasks, "doc_id long, lang_pred string, score double"))
 
 
 def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm.buffers import text_slices
 from staylens.llm.components import components, local_components
+from staylens.llm.rows import chosen_documents, documents, with_missing_ids
 from staylens.plans.session import reliable_checkpoint
 
 SEED = 42
@@ -60,7 +61,7 @@ def simhash(docs: DataFrame, words: int = 3) -> DataFrame:
                     prints[i] = np.packbits(bits.sum(axis=0, dtype=np.int32) * 2 > len(bits))
             yield pa.record_batch([pa.array(part.doc_ids), pa.array(prints.view(">i8").reshape(-1).astype(np.int64))], ["doc_id", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(tasks, "doc_id long, fingerprint long")
+    return documents(docs).mapInArrow(tasks, "doc_id long, fingerprint long")
 
 
 def _distances(points: np.ndarray, vantage) -> np.ndarray:
@@ -174,6 +175,13 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2) -> DataF
     points = reliable_checkpoint(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
     found = components(_links(points, distance))
     groups = points.join(found, "id", "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(groups, "fingerprint").select(
+    found = prints.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+    return with_missing_ids(found, "doc_id", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:
+    """The rows of ``docs``, with all their columns, of the document with the smallest id in each group of near duplicates."""
+    found = near_duplicates(docs, words, distance)
+    return chosen_documents(docs, found.where("doc_id <=> component_id").select("doc_id"))

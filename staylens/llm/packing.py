@@ -22,6 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from staylens.llm.bpe import read_file
 from staylens.llm.buffers import text_slices
+from staylens.llm.rows import documents, with_missing_ids
 from staylens.llm.segments import word_memory
 from staylens.operators.ranking import global_rank
 from staylens.plans.session import reliable_checkpoint
@@ -50,7 +51,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(tasks, "doc_id long, piece int, start long, length long, ids binary")
+    return with_missing_ids(documents(docs).mapInArrow(tasks, "doc_id long, piece int, start long, length long, ids binary"))
 
 
 class _Complements:

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.buffers import TextSlice, expand, hash_spans, mix, ranges, split_by, squeeze, text_slices
+from staylens.llm.rows import NO_ID, documents, free_name, with_missing_ids
 from staylens.plans.session import reliable_checkpoint
 
 GRAM = 20
@@ -129,10 +130,22 @@ def _repeated_windows(text: np.ndarray, at: np.ndarray, document: np.ndarray, th
     return repeated
 
 
-def _found_spans(docs: DataFrame, threshold: int, buckets: int) -> tuple[DataFrame, DataFrame]:
-    """Documents by ``_bucket``, and the repeated spans of each bucket's documents as squeezed columns."""
-    shards = buckets
-    texts = docs.withColumn("_bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int"))
+def _rows_of(part: TextSlice, document: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (i, row) of each ``document[i]`` and the rows of the slice that have its id, one as a rule."""
+    by_id = np.argsort(part.doc_ids, kind="stable")
+    ids = part.doc_ids[by_id]
+    low, high = np.searchsorted(ids, document), np.searchsorted(ids, document, "right")
+    return np.repeat(np.arange(len(document)), high - low), by_id[ranges(low, high - low)]
+
+
+def _by_bucket(docs: DataFrame, name: str, buckets: int) -> DataFrame:
+    ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    return docs.withColumn(name, F.pmod(F.xxhash64(ids), F.lit(buckets)).cast("int"))
+
+
+def _found_spans(docs: DataFrame, threshold: int, buckets: int) -> DataFrame:
+    """The repeated spans of each bucket's documents as squeezed columns."""
+    shards, docs = buckets, documents(docs)
 
     def deal(batches):
         held, size = [], 0
@@ -187,11 +200,9 @@ def _found_spans(docs: DataFrame, threshold: int, buckets: int) -> tuple[DataFra
         shard, document, start, windows = _joined(asked["asked"].to_pylist(), _ASKED)
         rows: list[tuple] = []
         for part in text_slices(own.to_batches(), 1 << 62):
-            by_id = np.argsort(part.doc_ids)
-            at = np.searchsorted(part.doc_ids, document, sorter=by_id)
-            here = at < len(by_id)
-            here[here] = part.doc_ids[by_id[at[here]]] == document[here]
-            row = by_id[at[here]]
+            here, row = _rows_of(part, document)
+            inside = part.offsets[row] + start[here] + windows[here] + threshold - 1 <= part.offsets[row + 1]
+            here, row = here[inside], row[inside]
             mine, begin = [c[here] for c in (document, start, windows)], part.offsets[row] + start[here]
             order, found = split_by(shard[here])
             for k, a, b in found:
@@ -222,25 +233,28 @@ def _found_spans(docs: DataFrame, threshold: int, buckets: int) -> tuple[DataFra
         spans = _dealt([document[run[first]], begin, (last - first + threshold).astype(np.uint32)], _document_buckets(document[run[first]], buckets))
         yield pa.record_batch([pa.array(list(spans), pa.int32()), pa.array(list(spans.values()), pa.binary())], ["_bucket", "spans"])
 
-    by_digit = docs.select("doc_id", "text").mapInArrow(deal, "shard int, runs binary, bucket int, spans binary")
+    by_digit = docs.mapInArrow(deal, "shard int, runs binary, bucket int, spans binary")
     compared = reliable_checkpoint(
         by_digit.repartitionById(shards, F.col("shard")).mapInArrow(compare, "_bucket int, spans binary, asked binary")
     )
     asked = compared.where("asked IS NOT NULL").select("_bucket", "asked")
-    runs = texts.select("_bucket", "doc_id", "text").groupBy("_bucket").cogroup(asked.groupBy("_bucket")).applyInArrow(
+    runs = _by_bucket(docs, "_bucket", buckets).groupBy("_bucket").cogroup(asked.groupBy("_bucket")).applyInArrow(
         read, "shard int, runs binary, size long, bytes binary"
     )
     sorted_ = runs.repartitionById(shards, F.col("shard")).mapInArrow(sort, "_bucket int, spans binary")
-    return texts, compared.where("spans IS NOT NULL").select("_bucket", "spans").unionByName(sorted_)
+    return compared.where("spans IS NOT NULL").select("_bucket", "spans").unionByName(sorted_)
 
 
 def _cover(part: TextSlice, spans: list[np.ndarray]) -> np.ndarray:
-    """True for every byte of the slice that a span covers."""
+    """True for every byte of the slice that a span covers; none where different texts share an id."""
     document, start, length = spans
-    by_id = np.argsort(part.doc_ids)
-    begin = part.offsets[by_id[np.searchsorted(part.doc_ids, document, sorter=by_id)]] + start if len(document) else start
+    ids, times = np.unique(part.doc_ids, return_counts=True)
+    unlike = [d for d in ids[times > 1] if len({part.text(k) for k in np.flatnonzero(part.doc_ids == d)}) > 1]
+    i, row = _rows_of(part, document)
+    known = ~np.isin(document[i], unlike)
+    i, row = i[known], row[known]
     covered = np.zeros(len(part.data), bool)
-    for a, n in zip(begin.tolist(), length.tolist()):
+    for a, n in zip((part.offsets[row] + start[i]).tolist(), length[i].tolist()):
         covered[a : a + n] = True
     return covered
 
@@ -252,10 +266,11 @@ def repeated_passages(docs: DataFrame, threshold: int = 50) -> DataFrame:
     starts in a document with a smaller id; all texts are judged as given.
     Returns ``doc_id``, ``n_bytes``, ``spans`` (start and end of each maximal
     removed run, in bytes) and ``kept`` (the remaining bytes). Null texts are
-    empty; repeats within one document stay.
+    empty; repeats within one document stay. Copies of a row get equal results;
+    different texts that share an id stay whole.
     """
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts, spans = _found_spans(docs.select("doc_id", "text"), threshold, buckets)
+    spans = _found_spans(docs, threshold, buckets)
 
     def cut(own: pa.Table, found: pa.Table) -> pa.Table:
         rows = []
@@ -268,9 +283,11 @@ def repeated_passages(docs: DataFrame, threshold: int = 50) -> DataFrame:
         kinds = (pa.int64(), pa.int64(), pa.list_(pa.list_(pa.int64())), pa.binary())
         return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "n_bytes", "spans", "kept"])
 
-    return texts.select("_bucket", "doc_id", "text").groupBy("_bucket").cogroup(spans.groupBy("_bucket")).applyInArrow(
+    texts = _by_bucket(documents(docs), "_bucket", buckets)
+    found = texts.groupBy("_bucket").cogroup(spans.groupBy("_bucket")).applyInArrow(
         cut, "doc_id long, n_bytes long, spans array<array<long>>, kept binary"
     )
+    return with_missing_ids(found)
 
 
 def without_repeats(docs: DataFrame, threshold: int = 100) -> DataFrame:
@@ -280,8 +297,7 @@ def without_repeats(docs: DataFrame, threshold: int = 100) -> DataFrame:
     space is left are dropped.
     """
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts, spans = _found_spans(docs, threshold, buckets)
-    names = docs.columns
+    spans, names, bucket = _found_spans(docs, threshold, buckets), docs.columns, free_name(docs, "_bucket")
 
     def cut(own: pa.Table, found: pa.Table) -> pa.Table:
         own = own.combine_chunks()
@@ -298,4 +314,5 @@ def without_repeats(docs: DataFrame, threshold: int = 100) -> DataFrame:
         own = own.set_column(names.index("text"), "text", pa.array(kept, own.schema.field("text").type))
         return own.filter(pa.array([not t.isspace() and t != "" for t in kept], pa.bool_()))
 
-    return texts.groupBy("_bucket").cogroup(spans.groupBy("_bucket")).applyInArrow(cut, docs.schema)
+    texts = _by_bucket(docs, bucket, buckets)
+    return texts.groupBy(bucket).cogroup(spans.groupBy("_bucket")).applyInArrow(cut, docs.schema)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from staylens.llm import bpe
 from staylens.llm.buffers import text_slices
+from staylens.llm.rows import documents, with_missing_ids
 from staylens.llm.segments import SPLIT_PATTERN, SegmentMemory, encode_distinct, segment_text, spaced_segments
 
 
@@ -82,4 +83,4 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 "n_tokens": pa.array(counts, pa.int64()),
             })
 
-    return docs.select("doc_id", "text").mapInArrow(tasks, "doc_id long, n_bytes long, n_tokens long")
+    return with_missing_ids(documents(docs).mapInArrow(tasks, "doc_id long, n_bytes long, n_tokens long"))
