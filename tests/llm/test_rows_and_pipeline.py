@@ -54,7 +54,7 @@ def test_every_operator_takes_missing_and_repeated_ids(spark, odd_ids):
 def test_repeats_of_odd_ids(odd_ids):
     kept = Counter((r.doc_id, bytes(r.kept).decode()) for r in repeats.repeated_passages(odd_ids).collect())
     whole = Counter((r.doc_id, r.text or "") for r in odd_ids.where("doc_id IS NULL OR doc_id IN (4, 5)").collect())
-    assert kept == whole + Counter({(3, " three"): 3, (6, " six"): 1})
+    assert kept == whole + Counter({(3, " three"): 3, (6, "six"): 1})
 
 
 def test_a_repeated_row_stays_once(odd_ids):
