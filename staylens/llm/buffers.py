@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from staylens.llm.rows import NO_ID
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -62,6 +62,8 @@ def text_slices(batches, size: int = SLICE_BYTES) -> Iterator[TextSlice]:
                 batch.slice(at, end - at),
             )
             at = end
+        del text, offsets, data, ids, batch
+    pa.default_memory_pool().release_unused()
 
 
 def _power_table(base: np.uint64, n: int) -> np.ndarray:

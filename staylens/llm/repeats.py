@@ -34,9 +34,10 @@ from staylens.plans.session import reliable_checkpoint
 
 GRAM = 20
 _HELD_RUNS = 1_000_000
+_SORTED_WINDOWS = 1 << 19  # sorted at once, or as many as share a first digit
 _U = np.uint64
 _RUN = (np.uint32, np.uint64, np.int64, np.uint32, np.uint32)  # first digit, second digit, document, start, windows
-_ASKED = (np.uint32, np.int64, np.uint32, np.uint32)  # shard, document, start, windows
+_ASKED = (np.uint32, np.int64, np.uint32, np.uint32)  # first digit, document, start, windows
 _SPAN = (np.int64, np.uint32, np.uint32)  # document, start, length
 
 
@@ -95,6 +96,15 @@ def _settle(runs: list[np.ndarray], threshold: int) -> tuple[list[np.ndarray], l
     return [c[~repeat] for c in (digit, content, document, start, windows)], spans
 
 
+def _by_digit(digit: np.ndarray, windows: np.ndarray) -> list[np.ndarray]:
+    """Indexes of the runs in parts that are small and never separate runs with the same first digit."""
+    order = np.argsort(digit, kind="stable")
+    starts = np.flatnonzero(np.append(True, np.diff(digit[order]) != 0))
+    before = np.cumsum(windows[order], dtype=np.int64) - windows[order]
+    part = before[starts] // _SORTED_WINDOWS
+    return np.split(order, starts[1:][part[1:] != part[:-1]])
+
+
 def _joined(blobs: Iterator[bytes], kinds: tuple) -> list[np.ndarray]:
     parts = [expand(b, *kinds) for b in blobs if b]
     return [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0, k) for k in kinds]
@@ -147,12 +157,15 @@ def _found_spans(docs: DataFrame, threshold: int, buckets: int) -> DataFrame:
     """The repeated spans of each bucket's documents as squeezed columns."""
     shards, docs = buckets, documents(docs)
 
+    def shard_of(digit: np.ndarray) -> np.ndarray:
+        return (mix(digit.astype(np.uint64)) % _U(shards)).astype(np.int64)
+
     def deal(batches):
         held, size = [], 0
 
         def send():
             runs, spans = _settle([np.concatenate(c) for c in zip(*held)], threshold)
-            open_ = _dealt(runs, (mix(runs[0].astype(np.uint64)) % _U(shards)).astype(np.int64))
+            open_ = _dealt(runs, shard_of(runs[0]))
             done = _dealt(spans, _document_buckets(spans[0], buckets))
             rows = [(k, v, None, None) for k, v in open_.items()] + [(k % shards, None, k, v) for k, v in done.items()]
             return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.int32(), pa.binary()))], ["shard", "runs", "bucket", "spans"])
@@ -170,15 +183,12 @@ def _found_spans(docs: DataFrame, threshold: int, buckets: int) -> DataFrame:
             yield send()
 
     def compare(batches):
-        runs, shard = [], 0
+        runs = []
         for batch in batches:
             done = batch.filter(batch["spans"].is_valid())
             if len(done):
                 yield pa.record_batch([done["bucket"], done["spans"], pa.nulls(len(done), pa.binary())], ["_bucket", "spans", "asked"])
-            for k, v in zip(batch["shard"].to_pylist(), batch["runs"].to_pylist()):
-                if v:
-                    runs.append(v)
-                    shard = k
+            runs += [v for v in batch["runs"].to_pylist() if v]
         open_, spans = _settle(_joined(runs, _RUN), threshold)
         digit, content, document, start, windows = (c[np.lexsort((open_[1], open_[0]))] for c in open_)
         new = np.append(True, digit[1:] != digit[:-1])[: len(digit)]
@@ -187,7 +197,7 @@ def _found_spans(docs: DataFrame, threshold: int, buckets: int) -> DataFrame:
         if len(at):
             varied = np.minimum.reduceat(document, at) != np.maximum.reduceat(document, at)
         asking = varied[group]
-        asked = [np.full(int(asking.sum()), shard, np.uint32), document[asking], start[asking], windows[asking]]
+        asked = [c[asking] for c in (digit, document, start, windows)]
         found, wanted = _dealt(spans, _document_buckets(spans[0], buckets)), _dealt(asked, _document_buckets(asked[1], buckets))
         keys = sorted({*found, *wanted})
         yield pa.record_batch(
@@ -197,41 +207,47 @@ def _found_spans(docs: DataFrame, threshold: int, buckets: int) -> DataFrame:
 
     def read(own: pa.Table, asked: pa.Table) -> pa.Table:
         """The bytes of the runs that are asked for."""
-        shard, document, start, windows = _joined(asked["asked"].to_pylist(), _ASKED)
+        columns = _joined(asked["asked"].to_pylist(), _ASKED)
+        digit, document, start, windows = columns
         rows: list[tuple] = []
         for part in text_slices(own.to_batches(), 1 << 62):
             here, row = _rows_of(part, document)
             inside = part.offsets[row] + start[here] + windows[here] + threshold - 1 <= part.offsets[row + 1]
             here, row = here[inside], row[inside]
-            mine, begin = [c[here] for c in (document, start, windows)], part.offsets[row] + start[here]
-            order, found = split_by(shard[here])
+            mine, begin = [c[here] for c in columns], part.offsets[row] + start[here]
+            order, found = split_by(shard_of(digit[here]))
             for k, a, b in found:
                 some = order[a:b]
-                size = mine[2][some].astype(np.int64) + threshold - 1
+                size = mine[3][some].astype(np.int64) + threshold - 1
                 text = part.data[ranges(begin[some], size)].tobytes()
                 rows.append((k, squeeze(*(c[some] for c in mine)), len(text), pa.compress(text, "zstd", asbytes=True)))
-        columns = list(zip(*rows)) or [[]] * 4
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.int64(), pa.binary()))], ["shard", "runs", "size", "bytes"])
+        found = list(zip(*rows)) or [[]] * 4
+        return pa.table([pa.array(c, t) for c, t in zip(found, (pa.int32(), pa.binary(), pa.int64(), pa.binary()))], ["shard", "runs", "size", "bytes"])
 
     def sort(batches):
         rows = [r for b in batches for r in zip(*(b[c].to_pylist() for c in ("runs", "size", "bytes")))]
         if not rows:
             return
-        document, start, windows = _joined((r[0] for r in rows), _SPAN)
+        digit, document, start, windows = _joined((r[0] for r in rows), _ASKED)
         text = np.frombuffer(b"".join(pa.decompress(v, n, "zstd", asbytes=True) for _, n, v in rows), np.uint8)
         size = windows.astype(np.int64) + threshold - 1
         place = np.cumsum(size) - size
-        run = np.repeat(np.arange(len(windows)), windows)
-        at = ranges(place, windows.astype(np.int64))
-        hit = np.flatnonzero(_repeated_windows(text, at, document[run], threshold))
-        if not len(hit):
-            return
-        # Neighbouring windows of a run make one span.
-        new = np.append(True, (np.diff(hit) != 1) | (np.diff(run[hit]) != 0))
-        first, last = hit[new], hit[np.append(np.flatnonzero(new)[1:] - 1, len(hit) - 1)]
-        begin = start[run[first]] + (at[first] - place[run[first]]).astype(np.uint32)
-        spans = _dealt([document[run[first]], begin, (last - first + threshold).astype(np.uint32)], _document_buckets(document[run[first]], buckets))
-        yield pa.record_batch([pa.array(list(spans), pa.int32()), pa.array(list(spans.values()), pa.binary())], ["_bucket", "spans"])
+        spans = [np.zeros((0, 3), np.int64)]
+        for some in _by_digit(digit, windows):
+            own, count = text[ranges(place[some], size[some])], windows[some].astype(np.int64)
+            begin = np.cumsum(size[some]) - size[some]
+            run, at = np.repeat(np.arange(len(some)), count), ranges(begin, count)
+            hit = np.flatnonzero(_repeated_windows(own, at, document[some][run], threshold))
+            if not len(hit):
+                continue
+            # Neighbouring windows of a run make one span.
+            new = np.append(True, (np.diff(hit) != 1) | (np.diff(run[hit]) != 0))
+            first, last = hit[new], hit[np.append(np.flatnonzero(new)[1:] - 1, len(hit) - 1)]
+            of = some[run[first]]
+            spans.append(np.stack([document[of], start[of] + at[first] - begin[run[first]], last - first + threshold], axis=1))
+        found = [c.astype(kind) for c, kind in zip(np.concatenate(spans).T, _SPAN)]
+        dealt = _dealt(found, _document_buckets(found[0], buckets))
+        yield pa.record_batch([pa.array(list(dealt), pa.int32()), pa.array(list(dealt.values()), pa.binary())], ["_bucket", "spans"])
 
     by_digit = docs.mapInArrow(deal, "shard int, runs binary, bucket int, spans binary")
     compared = reliable_checkpoint(
