@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions import CANCELLED, CONFIRMED, is_status, utc_date
@@ -32,11 +32,21 @@ CHURN_FEATURES = [
 ]
 
 
+def _start_of(day: dt.date) -> Column:
+    """Midnight UTC as a literal, so that comparisons with stored timestamps reach the scan."""
+    return F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
+
+
 def customer_features(
     customers: DataFrame, bookings: DataFrame, payments: DataFrame, as_of: dt.date
 ) -> DataFrame:
     """Behaviour of each customer from bookings created before ``as_of``.
 
+    Only what was known by then counts, so that a model trained on these
+    features learns nothing of the future: payments dated before ``as_of``,
+    and cancellations of stays that would have begun before it, since the
+    extract tells a booking's final status but not when it was set.
+
     recency_days since the last booking was made, frequency (bookings),
     cancelled bookings and their share, monetary (payments on those
     bookings), tenure_days since the account was created, and the mean lead
@@ -44,15 +54,19 @@ def customer_features(
     left out.
     """
     cutoff = F.lit(as_of)
-    history = bookings.where(utc_date("created_at") < cutoff).where(F.col("customer_id").isNotNull())
-    paid = payments.where(F.col("booking_id").isNotNull()).groupBy("booking_id").agg(F.sum("amount").alias("paid"))
+    history = bookings.where((F.col("created_at") < _start_of(as_of)) & F.col("customer_id").isNotNull())
+    paid = (
+        payments.where((F.col("payment_date") < cutoff) & F.col("booking_id").isNotNull())
+        .groupBy("booking_id")
+        .agg(F.sum("amount").alias("paid"))
+    )
     per_customer = (
         history.join(paid, "booking_id", "left")
         .groupBy("customer_id")
         .agg(
             F.max(utc_date("created_at")).alias("last_booked"),
             F.count(F.lit(1)).alias("frequency"),
-            F.count_if(is_status("status", CANCELLED)).alias("cancelled"),
+            F.count_if(is_status("status", CANCELLED) & (F.col("check_in") < cutoff)).alias("cancelled"),
             F.coalesce(F.sum("paid"), F.lit(0)).cast("double").alias("monetary"),
             F.avg(F.datediff("check_in", utc_date("created_at"))).alias("avg_lead_days"),
             F.avg(F.when(F.col("check_out") > F.col("check_in"), F.datediff("check_out", "check_in"))).alias(
@@ -76,9 +90,9 @@ def customer_features(
 
 def churn_labels(bookings: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """customer_id and ``booked`` = made a booking in [start, end)."""
-    created = utc_date("created_at")
+    created = F.col("created_at")
     return (
-        bookings.where((created >= F.lit(start)) & (created < F.lit(end)) & F.col("customer_id").isNotNull())
+        bookings.where((created >= _start_of(start)) & (created < _start_of(end)) & F.col("customer_id").isNotNull())
         .select("customer_id")
         .distinct()
         .withColumn("booked", F.lit(1.0))
@@ -108,7 +122,7 @@ def churn_model(
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
     cutoff = as_of - dt.timedelta(days=horizon_days)
@@ -121,13 +135,11 @@ def churn_model(
     )
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw_features"),
-            StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
+            VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
-    # Fitting the scaler, the iterations of the regression and the held-out
-    # evaluation all read the labelled features; build them once. A lost
+    # The iterations of the regression and the held-out evaluation all read the labelled features; build them once. A lost
     # block is recomputed from the same deterministic aggregation.
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     try:

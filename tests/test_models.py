@@ -79,8 +79,9 @@ def test_churn_features_follow_the_cut_off(churn_tables):
     customers, bookings, payments = churn_tables
     cutoff = AS_OF - dt.timedelta(days=180)
     f = {r["customer_id"]: r for r in models.customer_features(customers, bookings, payments, cutoff).collect()}
-    # Customer 2: three bookings before the cut-off plus the one without check-out.
-    assert f[2]["frequency"] == 4 and f[2]["cancelled"] == 0 and f[2]["monetary"] == 600.0
+    # Customer 2: three bookings before the cut-off plus the one without check-out. The third stay was
+    # paid after the cut-off.
+    assert f[2]["frequency"] == 4 and f[2]["cancelled"] == 0 and f[2]["monetary"] == 400.0
     assert f[2]["recency_days"] == (cutoff - dt.date(2024, 8, 10)).days
     # Customer 1: two of three bookings cancelled, one paid.
     assert f[1]["frequency"] == 3 and f[1]["cancelled"] == 2 and f[1]["monetary"] == 200.0
