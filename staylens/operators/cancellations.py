@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions import (
@@ -12,7 +12,6 @@ from staylens.functions import (
     rounded_ratio,
     rounded_share,
     season,
-    status_code,
     utc_date,
 )
 from staylens.operators.common import one_row, room_types
@@ -59,14 +58,14 @@ def cancellation_reasons(bookings: DataFrame, rooms: DataFrame, booking_changes:
     The extracts carry no reason field, so the report measures the likely
     drivers instead: lead time between booking and arrival, length of stay,
     room type, check-in season, whether the guest wrote a special request,
-    and the channel that recorded the cancellation in the change feed. For
+    and the channel of the booking's first change in the feed, whatever that
+    change was. For
     each factor value it gives the bookings, the Cancelled ones, the rate,
     and the lift over the overall rate; factors are stacked in one long
     table (factor, value) so a dashboard can rank them together.
     """
-    changes = booking_changes.where(status_code("new_status") == F.lit(CANCELLED))
-    channel = changes.groupBy("booking_id").agg(
-        F.max_by("source", F.struct("changed_at", "change_id")).alias("cancel_channel")
+    channel = booking_changes.groupBy("booking_id").agg(
+        F.min_by("source", F.struct("changed_at", "change_id")).alias("first_channel")
     )
     lead = F.datediff("check_in", utc_date("created_at"))
     nights = F.datediff("check_out", "check_in")
@@ -89,10 +88,10 @@ def cancellation_reasons(bookings: DataFrame, rooms: DataFrame, booking_changes:
             F.coalesce("room_type", F.lit("unknown")).alias("room_type"),
             season("check_in").alias("season"),
             F.when(F.length(F.trim("special_request")) > 0, "with request").otherwise("no request").alias("request"),
-            F.coalesce(F.lower(F.trim("cancel_channel")), F.lit("none recorded")).alias("cancel_channel"),
+            F.coalesce(F.lower(F.trim("first_channel")), F.lit("none recorded")).alias("first_channel"),
         )
     )
-    factors = ["lead_time", "stay_length", "room_type", "season", "request", "cancel_channel"]
+    factors = ["lead_time", "stay_length", "room_type", "season", "request", "first_channel"]
     stacked = traits.select(
         "cancelled",
         F.explode(
@@ -102,14 +101,18 @@ def cancellation_reasons(bookings: DataFrame, rooms: DataFrame, booking_changes:
     by_value = stacked.groupBy("factor", "value").agg(
         F.count(F.lit(1)).alias("bookings"), F.count_if("cancelled").alias("cancelled")
     )
-    overall = one_row(traits.agg(F.count(F.lit(1)).alias("all_n"), F.count_if("cancelled").alias("all_c")))
-    return by_value.crossJoin(overall).select(
+    # Every factor covers all bookings, so its values add up to the totals. Products of counts need wide numbers.
+    factor, wide = Window.partitionBy("factor"), "decimal(19,0)"
+    totals = {"all_n": F.sum("bookings").over(factor), "all_c": F.sum("cancelled").over(factor)}
+    return by_value.withColumns(totals).select(
         "factor",
         "value",
         F.col("bookings").cast("bigint").alias("bookings"),
         F.col("cancelled").cast("bigint").alias("cancelled"),
         rounded_share("cancelled", "bookings").alias("cancellation_rate"),
-        rounded_ratio(F.col("cancelled") * F.col("all_n"), F.col("bookings") * F.col("all_c"), 3).alias("lift"),
+        rounded_ratio(
+            F.col("cancelled").cast(wide) * F.col("all_n").cast(wide), F.col("bookings").cast(wide) * F.col("all_c").cast(wide), 3
+        ).alias("lift"),
     ).orderBy("factor", F.col("lift").desc_nulls_last())
 
 
@@ -146,10 +149,9 @@ _NIGHTS = "date_diff('day', b.check_in, b.check_out)"
 
 CANCELLATION_REASONS_SQL = f"""
 WITH channel AS (
-  SELECT booking_id, source AS cancel_channel
-  FROM (SELECT booking_id, source,
-               row_number() OVER (PARTITION BY booking_id ORDER BY changed_at DESC, change_id DESC) AS k
-        FROM booking_changes WHERE {_STATUS.format(c='new_status')} = 'Cancelled')
+  SELECT booking_id, source AS first_channel
+  FROM (SELECT booking_id, source, row_number() OVER (PARTITION BY booking_id ORDER BY changed_at, change_id) AS k
+        FROM booking_changes)
   WHERE k = 1
 ),
 traits AS (
@@ -163,7 +165,7 @@ traits AS (
          CASE quarter(b.check_in) WHEN 1 THEN 'Winter' WHEN 2 THEN 'Spring' WHEN 3 THEN 'Summer'
               WHEN 4 THEN 'Autumn' END AS season,
          CASE WHEN length(trim(b.special_request)) > 0 THEN 'with request' ELSE 'no request' END AS request,
-         coalesce(lower(trim(c.cancel_channel)), 'none recorded') AS cancel_channel
+         coalesce(lower(trim(c.first_channel)), 'none recorded') AS first_channel
   FROM bookings b
   LEFT JOIN channel c ON c.booking_id = b.booking_id
   LEFT JOIN rooms r ON r.room_id = b.room_id
@@ -174,7 +176,7 @@ stacked AS (
   UNION ALL SELECT 'room_type', room_type, cancelled FROM traits
   UNION ALL SELECT 'season', season, cancelled FROM traits
   UNION ALL SELECT 'request', request, cancelled FROM traits
-  UNION ALL SELECT 'cancel_channel', cancel_channel, cancelled FROM traits
+  UNION ALL SELECT 'first_channel', first_channel, cancelled FROM traits
 ),
 by_value AS (
   SELECT factor, value, count(*) AS bookings, count(*) FILTER (WHERE cancelled) AS cancelled
