@@ -17,6 +17,13 @@ PENDING = "Pending"
 CANCELLED = "Cancelled"
 
 
+WHITE_SPACE = " \t\n\r\f\v"
+
+
+def _trimmed(c: Column | str) -> Column:
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -27,7 +34,7 @@ def status_key(c: Column | str) -> Column:
     Unrecognized values (``no-show``, the empty string) are kept as they are,
     so that counting distinct statuses still sees them; NULL stays NULL.
     """
-    s = F.lower(F.trim(_col(c)))
+    s = F.lower(_trimmed(c))
     return F.when(s == "canceled", F.lit("cancelled")).otherwise(s)
 
 
@@ -56,4 +63,4 @@ def is_status(c: Column | str, *statuses: str) -> Column:
 
 def room_type_label(c: Column | str) -> Column:
     """Room type trimmed and written with an initial capital (``Deluxe``)."""
-    return F.initcap(F.trim(_col(c)))
+    return F.initcap(_trimmed(c))

@@ -10,7 +10,7 @@ snapshots is left to the operator of the storage.
 
 from __future__ import annotations
 
-import time
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,8 @@ from staylens.plans.session import output_dir
 
 
 def new_run_id() -> str:
-    return f"run-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    """Names sort by start time, to the microsecond."""
+    return f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
 
 
 def snapshot_path(df: DataFrame, table: str, run_id: str | None = None) -> str:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from staylens.functions import CONFIRMED, is_status, month_label, rounded_share, utc_date
 from staylens.operators.occupancy import capacity_by_type
 from staylens.operators.common import room_types
+from staylens.plans.sinks import path_exists
 from staylens.streaming.sources import read_stream, run_until_caught_up
 
 
@@ -27,8 +28,10 @@ def _append_updates(path: str):
     return write
 
 
-def _latest(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    updates = spark.read.parquet(path)
+def _latest(spark: SparkSession, path: str, schema: str, keys: list[str], values: list[str]) -> DataFrame:
+    """The newest counts of each key; none if no batch has been written yet."""
+    schema = f"{schema}, _batch long"
+    updates = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
     return updates.groupBy(*keys).agg(
         *[F.max_by(v, "_batch").alias(v) for v in values]
     )
@@ -47,8 +50,8 @@ def start_daily_occupancy_stream(
     typed = room_types(rooms).where(F.col("room_type").isNotNull()).select("room_id", "room_type")
     nights = (
         bookings.where(is_status("status", CONFIRMED) & (F.col("check_out") > F.col("check_in")))
-        .select("room_id", F.explode(F.sequence("check_in", F.date_sub("check_out", 1))).alias("curr_check_in"))
         .join(typed, "room_id")
+        .select("room_type", F.explode(F.sequence("check_in", F.date_sub("check_out", 1))).alias("curr_check_in"))
         .groupBy("curr_check_in", "room_type")
         .agg(F.count(F.lit(1)).alias("booked_rooms"))
     )
@@ -58,7 +61,7 @@ def start_daily_occupancy_stream(
 
 def read_daily_occupancy(spark: SparkSession, store: str, rooms: DataFrame) -> DataFrame:
     """The daily occupancy table as of the last consumed batch."""
-    counts = _latest(spark, f"{store}/updates", ["curr_check_in", "room_type"], ["booked_rooms"])
+    counts = _latest(spark, f"{store}/updates", "curr_check_in date, room_type string, booked_rooms long", ["curr_check_in", "room_type"], ["booked_rooms"])
     return counts.join(capacity_by_type(rooms), "room_type").select(
         "curr_check_in",
         "room_type",
@@ -81,7 +84,7 @@ def start_monthly_trend_stream(
 
 def read_monthly_trend(spark: SparkSession, store: str) -> DataFrame:
     """Bookings per creation month with the truncated mean over all months."""
-    months = _latest(spark, f"{store}/updates", ["month_start"], ["total_count"])
+    months = _latest(spark, f"{store}/updates", "month_start date, total_count long", ["month_start"], ["total_count"])
     everything = Window.partitionBy()
     return months.orderBy("month_start").select(
         month_label("month_start").alias("created_at"),

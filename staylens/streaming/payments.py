@@ -123,11 +123,11 @@ def start_late_payment_alerts(
 
 
 def append_new_alerts(table: str):
-    """foreachBatch body: append the batch's distinct alerts not yet stored in ``table``."""
+    """foreachBatch body: append an alert for each payment of the batch that has none in ``table``, whatever its booking's status was then."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select(*ALERT_COLUMNS).distinct().withColumn(ALERT_PARTITION, F.trunc("payment_date", "month"))
-        _append_unseen(fresh, table, ALERT_PARTITION, ALERT_COLUMNS, _ALERT_SCHEMA)
+        fresh = batch.select(*ALERT_COLUMNS).dropDuplicates(["payment_id"]).withColumn(ALERT_PARTITION, F.trunc("payment_date", "month"))
+        _append_unseen(fresh, table, ALERT_PARTITION, ["payment_id"], _ALERT_SCHEMA)
 
     return write
 
