@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from staylens.llm.bpe import read_file
 from staylens.llm.buffers import text_slices
 from staylens.llm.rows import documents, with_missing_ids
-from staylens.llm.segments import word_memory
+from staylens.llm.segments import make_room, word_memory
 from staylens.operators.ranking import global_rank
 from staylens.plans.session import reliable_checkpoint
 
@@ -40,13 +40,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     def tasks(batches):
         memory = word_memory(content)
         for part in text_slices(batches):
-            texts = [t.split() for t in part.texts()]
-            memory.learn(texts)
+            # The tokenizer ignores case, but for its special tokens.
+            texts = [(t if b"<" in t else t.lower()).split() for t in part.texts()]
+            make_room(memory)
             rows = []
             for doc, words in zip(part.doc_ids.tolist(), texts):
                 ids = b"".join(map(memory.__getitem__, words)) + end
                 rows += [(doc, k, k * capacity, len(cut) // 4, cut) for k, at in enumerate(range(0, len(ids), step)) if (cut := ids[at : at + step])]
-            memory.forget_long()
             columns = zip(*rows)
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "piece", "start", "length", "ids"])

@@ -81,9 +81,8 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 2048 tokens."""
     pieces = packing.token_pieces(documents(spark, folder), tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS)
-    return packing.pack(pieces, SEQUENCE_TOKENS).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
-    )
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(digests, SEQUENCE_TOKENS)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,15 +4,17 @@ Tokenizers first split a text by a pattern and encode each match by itself,
 so no token crosses certain places, such as a single space between two
 words. Texts are cut there, and what a segment encodes to is remembered:
 each task works out a segment once and looks up its repeats. The memory is
-bounded; when it is full it starts anew.
+bounded; when it is full, what was learned last goes.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import re
+from array import array
 from collections.abc import Callable, Iterable
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import regex
@@ -29,6 +31,27 @@ _UNEVEN_SPACE = re.compile(r" \s|\s |^\s|\s$")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
+def make_room(memory: dict) -> None:
+    """Forget the newer half of a full memory: common segments are met first."""
+    if len(memory) > REMEMBERED:
+        for segment in list(islice(reversed(memory), len(memory) // 2)):
+            del memory[segment]
+
+
+class WordMemory(dict):
+    """What each word encodes to, worked out when it is first asked for."""
+
+    def __init__(self, solve: Callable[[bytes], bytes]):
+        super().__init__()
+        self.solve = solve
+
+    def __missing__(self, word: bytes) -> bytes:
+        found = self.solve(word)
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = found
+        return found
+
+
 class SegmentMemory(dict):
     """What each segment encodes to, as far as it is known."""
 
@@ -38,8 +61,7 @@ class SegmentMemory(dict):
 
     def learn(self, texts: list[list]) -> None:
         """Make sure that every segment of ``texts`` is known until the next call."""
-        if len(self) > REMEMBERED:
-            self.clear()
+        make_room(self)
         new = list(set(chain.from_iterable(texts)).difference(self))
         self.update(zip(new, self.solve(new)))
         self.passing = [s for s in new if len(s) > LONGEST_REMEMBERED]
@@ -92,34 +114,33 @@ def rank_memory(content: bytes, pattern: str = SPLIT_PATTERN) -> SegmentMemory:
 
 
 @functools.lru_cache(maxsize=1)
-def word_memory(content: bytes) -> SegmentMemory:
+def word_memory(content: bytes) -> WordMemory:
     """Ids of words (bytes between white space) for a tokenizer file that drops white space.
 
-    The file's normalizer, split pattern and special tokens are those of the
-    library that reads it.
+    The file's normalizer, split pattern, merges and special tokens are those of
+    the library that reads it.
     """
     from tokenizers import Tokenizer
 
-    encoder, inner, last, spec = bpe.merge_encoder(content)
-    normalize = Tokenizer.from_str(content.decode()).normalizer.normalize_str
+    library, spec = Tokenizer.from_str(content.decode()), json.loads(content)
+    normalize, merge = library.normalizer.normalize_str, library.model.tokenize
     find = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
     special = {t["content"]: np.uint32(t["id"]).tobytes() for t in spec["added_tokens"]}
     cut = re.compile("(" + "|".join(map(re.escape, special)) + ")")
+    byte_characters = dict(enumerate(bpe.byte_characters()))
 
-    def first_ids(piece: str) -> np.ndarray:
-        raw = np.frombuffer(piece.encode(), np.uint8)
-        return np.append(inner[raw[:-1]], last[raw[-1]])
-
-    def merge(pieces: list[str]) -> list[bytes]:
-        return [special[p] if p in special else ids.tobytes() for p, ids in zip(pieces, encoder.encode(list(map(first_ids, pieces))))]
+    def piece_ids(piece: str) -> bytes:
+        if not (piece.isascii() and piece.isprintable()):
+            piece = piece.encode().decode("latin-1").translate(byte_characters)
+        return array("I", [t.id for t in merge(piece)]).tobytes()
 
-    def pieces(word: bytes) -> list[str]:
+    def word_ids(word: bytes) -> bytes:
         text = word.decode()
+        if text.isascii() and text.isalpha():
+            return piece_ids(text.lower())
         if "<" not in text:
-            return find(text.lower() if text.isascii() else normalize(text))
-        return [p for i, s in enumerate(cut.split(text)) if s for p in ([s] if i % 2 else find(normalize(s)))]
-
-    def solve(words: list[bytes]) -> list[bytes]:
-        return [b"".join(ids) for ids in encode_distinct(list(map(pieces, words)), {}, merge)]
+            return b"".join(map(piece_ids, find(text.lower() if text.isascii() else normalize(text))))
+        parts = cut.split(text)
+        return b"".join(special[p] if i % 2 else b"".join(map(piece_ids, find(normalize(p)))) for i, p in enumerate(parts) if p)
 
-    return SegmentMemory(solve)
+    return WordMemory(word_ids)
