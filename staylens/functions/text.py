@@ -20,7 +20,8 @@ CANCELLED = "Cancelled"
 WHITE_SPACE = " \t\n\r\f\v"
 
 
-def _trimmed(c: Column | str) -> Column:
+def trimmed(c: Column | str) -> Column:
+    """Text without white space at its ends."""
     return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
@@ -34,7 +35,7 @@ def status_key(c: Column | str) -> Column:
     Unrecognized values (``no-show``, the empty string) are kept as they are,
     so that counting distinct statuses still sees them; NULL stays NULL.
     """
-    s = F.lower(_trimmed(c))
+    s = F.lower(trimmed(c))
     return F.when(s == "canceled", F.lit("cancelled")).otherwise(s)
 
 
@@ -63,4 +64,4 @@ def is_status(c: Column | str, *statuses: str) -> Column:
 
 def room_type_label(c: Column | str) -> Column:
     """Room type trimmed and written with an initial capital (``Deluxe``)."""
-    return F.initcap(_trimmed(c))
+    return F.initcap(trimmed(c))

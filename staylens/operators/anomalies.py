@@ -20,6 +20,19 @@ from staylens.functions import CANCELLED, PENDING, is_status, status_code, statu
 DEFAULT_AS_OF = dt.date(2025, 2, 11)
 
 
+def late_payments(payments: DataFrame, bookings: DataFrame, *statuses: str) -> DataFrame:
+    """Payments dated strictly after check-in on bookings with one of ``statuses``, with amount, check_in and status."""
+    chosen = bookings.where(is_status("status", *statuses)).select(
+        "booking_id", "check_in", status_code("status").alias("status")
+    )
+    return (
+        payments.where(F.col("booking_id").isNotNull())
+        .select("booking_id", "payment_id", "payment_date", "amount")
+        .join(chosen, "booking_id")
+        .where(F.col("payment_date") > F.col("check_in"))
+    )
+
+
 def late_unconfirmed_payments(
     payments: DataFrame, bookings: DataFrame, statuses: tuple[str, ...] = (CANCELLED, PENDING)
 ) -> DataFrame:
@@ -28,15 +41,8 @@ def late_unconfirmed_payments(
     One row per payments row (re-delivered copies repeat); status is shown
     in its display form.
     """
-    chosen = bookings.where(is_status("status", *statuses)).select(
-        "booking_id", "check_in", status_code("status").alias("status")
-    )
-    return (
-        payments.where(F.col("booking_id").isNotNull())
-        .select("booking_id", "payment_id", "payment_date")
-        .join(chosen, "booking_id")
-        .where(F.col("payment_date") > F.col("check_in"))
-        .select("booking_id", "payment_id", "check_in", "payment_date", "status")
+    return late_payments(payments, bookings, *statuses).select(
+        "booking_id", "payment_id", "check_in", "payment_date", "status"
     )
 
 
@@ -152,8 +158,9 @@ def cancelled_service_usage(bookings: DataFrame, service_usage: DataFrame) -> Da
     return summary.unionByName(detail)
 
 
-def _paid_before_created(payments: DataFrame, bookings: DataFrame) -> DataFrame:
-    created = bookings.select("booking_id", "created_at", utc_date("created_at").alias("created_day"))
+def paid_before_created(payments: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Payments dated before the day (UTC) their booking was created, with the columns of the booking."""
+    created = bookings.withColumn("created_day", utc_date("created_at"))
     return (
         payments.where(F.col("booking_id").isNotNull())
         .select("booking_id", "payment_id", "payment_date", "amount")
@@ -164,14 +171,14 @@ def _paid_before_created(payments: DataFrame, bookings: DataFrame) -> DataFrame:
 
 def payments_before_booking_rows(payments: DataFrame, bookings: DataFrame) -> DataFrame:
     """Payments dated before the calendar day (UTC) their booking was created, for staff review."""
-    return _paid_before_created(payments, bookings).select(
+    return paid_before_created(payments, bookings).select(
         "booking_id", "payment_id", "created_at", "payment_date", "amount"
     )
 
 
 def payments_before_booking(payments: DataFrame, bookings: DataFrame) -> DataFrame:
     """How many payments predate their booking, as rows and as distinct bookings."""
-    return _paid_before_created(payments, bookings).agg(
+    return paid_before_created(payments, bookings).agg(
         F.count(F.lit(1)).cast("bigint").alias("flagged_rows"),
         F.count_distinct("booking_id").cast("bigint").alias("distinct_bookings"),
     )
@@ -302,6 +309,16 @@ def conflict_groups(bookings: DataFrame) -> DataFrame:
     )
 
 
+def same_dates(bookings: DataFrame) -> DataFrame:
+    """Rooms and dates that more than one booking holds, whatever its status, with their number ``same_dates``."""
+    return (
+        bookings.where(F.col("check_out").isNotNull())
+        .groupBy("room_id", "check_in", "check_out")
+        .agg(F.count(F.lit(1)).alias("same_dates"))
+        .where(F.col("same_dates") > 1)
+    )
+
+
 def anomaly_flags(bookings: DataFrame, payments: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The four review flags per booking, for bookings that raise at least one.
 
@@ -311,17 +328,11 @@ def anomaly_flags(bookings: DataFrame, payments: DataFrame, as_of: dt.date = DEF
     double_booked: another booking has the same room and dates.
     """
     pay = _payments_per_booking(payments).select("booking_id", "first_payment", "last_payment")
-    twins = (
-        bookings.where(F.col("check_out").isNotNull())
-        .groupBy("room_id", "check_in", "check_out")
-        .agg(F.count(F.lit(1)).alias("same_dates"))
-        .where(F.col("same_dates") > 1)
-    )
     cancelled = is_status("status", CANCELLED)
     flags = (
         bookings.select("booking_id", "room_id", "check_in", "check_out", "status", "created_at")
         .join(pay, "booking_id", "left")
-        .join(twins, ["room_id", "check_in", "check_out"], "left")
+        .join(same_dates(bookings), ["room_id", "check_in", "check_out"], "left")
         .select(
             "booking_id",
             F.coalesce(F.col("first_payment") < utc_date("created_at"), F.lit(False)).alias("paid_before_created"),

@@ -18,6 +18,27 @@ def confirmed(bookings: DataFrame) -> DataFrame:
     return bookings.where(is_status("status", CONFIRMED))
 
 
+def paid_per_booking(payments: DataFrame) -> DataFrame:
+    """``booking_id`` and ``paid``: the sum of its payments, re-delivered copies once and refunds subtracted."""
+    return (
+        payments.where(F.col("booking_id").isNotNull())
+        .select("payment_id", "booking_id", "amount")
+        .dropDuplicates(["payment_id"])
+        .groupBy("booking_id")
+        .agg(F.sum("amount").alias("paid"))
+    )
+
+
+def spent_per_booking(service_usage: DataFrame) -> DataFrame:
+    """``booking_id`` and ``spent``: the sum of its service usage, NULL if no row has a price."""
+    return service_usage.groupBy("booking_id").agg(F.sum("total_price").alias("spent"))
+
+
+def money(column: str):
+    """A sum of money, 0 where nothing was summed."""
+    return F.coalesce(F.col(column), F.lit(0)).cast("decimal(38,2)")
+
+
 def one_row(df: DataFrame) -> DataFrame:
     """Mark a single-row aggregate for broadcasting: its size is one row by construction."""
     return F.broadcast(df)

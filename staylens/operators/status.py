@@ -36,6 +36,18 @@ def split_known(changes: DataFrame, bookings: DataFrame) -> tuple[DataFrame, Dat
     return changes.join(ids, "booking_id", "left_semi"), changes.join(ids, "booking_id", "left_anti")
 
 
+def latest_changes(change_log: DataFrame) -> DataFrame:
+    """Per booking its latest change ``last`` (status, changed_at) and ``change_count``, the number of distinct changes."""
+    return (
+        change_log.dropDuplicates(["change_id"])
+        .groupBy("booking_id")
+        .agg(
+            F.max_by(F.struct("status", "changed_at"), F.struct("changed_at", "change_id")).alias("last"),
+            F.count(F.lit(1)).alias("change_count"),
+        )
+    )
+
+
 def current_status(bookings: DataFrame, change_log: DataFrame) -> DataFrame:
     """Each booking's current status, when it was set and how many distinct changes it had.
 
@@ -48,14 +60,9 @@ def current_status(bookings: DataFrame, change_log: DataFrame) -> DataFrame:
     after the reduction, so the feed is never joined row by row.
     Bookings without a change keep their own normalized status.
     """
-    distinct = change_log.dropDuplicates(["change_id"])
-    latest = distinct.groupBy("booking_id").agg(
-        F.max_by(F.struct("status", "changed_at"), F.struct("changed_at", "change_id")).alias("last"),
-        F.count(F.lit(1)).alias("change_count"),
-    )
     return (
         bookings.select("booking_id", status_code("status").alias("own_status"))
-        .join(latest, "booking_id", "left")
+        .join(latest_changes(change_log), "booking_id", "left")
         .select(
             "booking_id",
             F.coalesce(F.col("last.status"), F.col("own_status")).alias("status"),

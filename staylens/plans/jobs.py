@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.operators import anomalies as an
 from staylens.operators import cancellations as ca
 from staylens.operators import customers as cu
+from staylens.operators import dashboards as da
+from staylens.operators import follow_up as fo
 from staylens.operators import integrity as ig
 from staylens.operators import occupancy as oc
+from staylens.operators import offers as of
 from staylens.operators import pricing as pr
 from staylens.operators import revenue as rv
 from staylens.operators import rfm
@@ -410,3 +413,62 @@ def optimal_price_model(spark: SparkSession, root: str) -> DataFrame:
 
     t = _t(spark, root)
     return models.optimal_price_model(t.bookings, t.rooms)
+
+
+# Tables for BI tools and offers
+
+
+def booking_facts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    facts = da.booking_facts(
+        t.customers, t.rooms, t.bookings, t.payments, t.service_usage, t.booking_changes, AS_OF
+    )
+    return publish(facts, "booking_facts")
+
+
+def revenue_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return publish(da.revenue_dashboard(t.rooms, t.bookings, t.payments, t.service_usage), "revenue_dashboard")
+
+
+def segment_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    profile = of.segment_profile(
+        rfm_segments_fixed(spark, root), t.bookings, t.payments, t.rooms, t.services, t.service_usage
+    )
+    return publish(profile, "segment_profile")
+
+
+def personal_offers(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    offers = of.personal_offers(rfm_segments_fixed(spark, root), t.bookings, t.services, t.service_usage)
+    return publish(offers, "personal_offers")
+
+
+# Work lists
+
+
+def cancelled_payment_purpose(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return publish(fo.cancelled_payment_purpose(t.bookings, t.payments, t.service_usage), "cancelled_payment_purpose")
+
+
+def early_payment_causes(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return publish(fo.early_payment_causes(t.bookings, t.payments), "early_payment_causes")
+
+
+def unsettled_stays(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    stays = fo.unsettled_stays(t.bookings, t.booking_changes, t.payments, t.service_usage, AS_OF)
+    return publish(stays, "unsettled_stays")
+
+
+def shared_cards(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return publish(fo.shared_cards(t.bookings, t.payments), "shared_cards")
+
+
+def guest_accounts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return publish(fo.guest_accounts(t.customers, t.bookings), "guest_accounts")
