@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions import cents, rounded_ratio, rounded_share
@@ -59,13 +59,28 @@ def top_room_type_by_revenue(bookings: DataFrame, rooms: DataFrame, payments: Da
 def booking_concentration(bookings: DataFrame, percent: float = 10) -> DataFrame:
     """Share of all bookings made by the top ``percent`` of customers by booking count.
 
-    NULL customer ids form one group. The customers are ranked in parallel
-    (see ``ranking``); only the one-row totals meet at the end.
+    NULL customer ids form one group. Customers with equally many bookings
+    are interchangeable, so only the number of customers for each number of
+    bookings is ranked: a table of a few thousand rows even for billions of
+    bookings.
     """
-    counts = bookings.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-    top = top_percent_sum(counts, "n", "customer_id", percent)
-    total = one_row(counts.agg(F.sum("n").alias("total")))
-    return top.crossJoin(total).select(rounded_share("top", "total").alias("customer_contr"))
+    customers = (
+        bookings.groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("n")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    so_far = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = customers.select(
+        "n",
+        "customers",
+        (F.sum("customers").over(so_far) - F.col("customers")).alias("before"),
+        F.ceil(F.sum("customers").over(Window.partitionBy()) * F.lit(percent).cast("decimal(9,4)") / 100).alias("places"),
+    )
+    chosen = F.greatest(F.least("customers", F.col("places") - F.col("before")), F.lit(0))
+    return ranked.agg(F.sum(chosen * F.col("n")).alias("top"), F.sum(F.col("customers") * F.col("n")).alias("total")).select(
+        rounded_share("top", "total").alias("customer_contr")
+    )
 
 
 def customer_revenue(bookings: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
@@ -112,36 +127,27 @@ def revenue_concentration_approx(
 
     ``percentile_approx`` finds the revenue at the cut-off rank with a
     bounded-memory sketch; the top sum is then the exact sum above that
-    value, corrected by the top slots left over (or exceeded) times the
+    value, corrected by the top places left over (or exceeded) times the
     value itself. The sketch's rank error (about n / ``accuracy``) only
     moves customers whose revenue lies next to the cut-off, so the error in
-    the share stays small while every row is read. Two small aggregates are
-    fetched to the driver: the customer counts that fix the quantile.
+    the share stays small while every row is read. Customers whose amounts
+    are all NULL rank last and add nothing.
     """
-    revenue = customer_revenue(bookings, customers, payments).select(cents("revenue").alias("c"))
-    counts = revenue.agg(F.count(F.lit(1)).alias("n"), F.count("c").alias("nn")).first()
-    n, nn = counts["n"], counts["nn"]
-    k = -(-n * percent // 100) if n else 0
-    total = one_row(payments.agg(cents(F.sum("amount")).alias("total_cents")))
-    if nn == 0 or k == 0:
-        top = revenue.sparkSession.range(1).select(F.lit(0).cast("decimal(38,0)").alias("top_cents"))
-    else:
-        fraction = max(0.0, min(1.0, 1.0 - min(k, nn) / nn))
-        cut = revenue.agg(F.percentile_approx("c", F.lit(fraction), accuracy).alias("cut"))
-        top = (
-            revenue.crossJoin(one_row(cut))
-            .agg(
-                F.sum(F.when(F.col("c") > F.col("cut"), F.col("c"))).alias("above_sum"),
-                F.count(F.when(F.col("c") > F.col("cut"), F.lit(1))).alias("above_n"),
-                F.first("cut").alias("cut"),
-            )
-            .select(
-                (
-                    F.coalesce(F.col("above_sum"), F.lit(0))
-                    + (F.lit(min(k, nn)) - F.col("above_n")) * F.col("cut")
-                ).alias("top_cents")
-            )
+    unknown = F.lit(str(-(10**30))).cast("decimal(38,0)")
+    revenue = customer_revenue(bookings, customers, payments).select(F.coalesce(cents("revenue"), unknown).alias("c"))
+    cut = revenue.agg(F.percentile_approx("c", F.lit(1 - percent / 100), accuracy).alias("cut"))
+    places = F.ceil(F.count(F.lit(1)) * F.lit(percent).cast("decimal(9,4)") / 100)
+    above = F.col("c") > F.col("cut")
+    top = (
+        revenue.crossJoin(one_row(cut))
+        .agg(
+            F.coalesce(F.sum(F.when(above, F.col("c"))), F.lit(0)).alias("above"),
+            (places - F.count_if(above)).alias("left_over"),
+            F.nullif(F.first("cut"), unknown).alias("cut"),
         )
+        .select((F.col("above") + F.col("left_over") * F.coalesce("cut", F.lit(0))).alias("top_cents"))
+    )
+    total = one_row(payments.agg(cents(F.sum("amount")).alias("total_cents")))
     return top.crossJoin(total).select(
         rounded_ratio("top_cents", "total_cents", 2, factor=100).alias("customer_contr_revenue")
     )

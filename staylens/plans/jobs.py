@@ -10,7 +10,6 @@ snapshot under the session's output folder and return the published rows.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +25,6 @@ from staylens.operators import pricing as pr
 from staylens.operators import revenue as rv
 from staylens.operators import rfm
 from staylens.operators import status as st
-from staylens.plans.session import output_dir
 from staylens.plans.sinks import publish
 from staylens.sources import HotelTables
 from staylens.sources import landing
@@ -366,31 +364,17 @@ def rfm_distribution_fixed(spark: SparkSession, root: str) -> DataFrame:
 # Booking status from the change feed
 
 
-def status_store(spark: SparkSession, root: str) -> str:
-    """Folder of the change log kept for the extract at ``root``.
-
-    One store per extract location, so extracts of different systems never
-    share a log.
-    """
-    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
-    return f"{output_dir(spark)}/booking_status/{digest}"
-
-
 def booking_status_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge the extract's change feed into its bookings and publish the current-status table.
 
-    The feed is appended to the extract's change log; merging the same feed
-    again appends copies that the merge ignores, so the table is unchanged.
-    Changes of unknown bookings are published for review as
+    The table depends on the extract alone, so a rerun replaces it by an
+    equal one. Changes of unknown bookings are published for review as
     ``booking_changes_set_aside``.
     """
-    from staylens.streaming.booking_status import ChangeLog
-
     t = _t(spark, root)
-    log = ChangeLog(spark, status_store(spark, root))
-    log.append(t.booking_changes)
-    publish(log.set_aside(t.bookings), "booking_changes_set_aside")
-    return publish(log.current(t.bookings), "booking_status")
+    unknown = st.split_known(st.valid_changes(t.booking_changes).dropDuplicates(["change_id"]), t.bookings)[1]
+    publish(unknown, "booking_changes_set_aside")
+    return publish(st.booking_status_merge(t.bookings, t.booking_changes), "booking_status")
 
 
 def payments_after_cancellation_dated(spark: SparkSession, root: str) -> DataFrame:
@@ -412,7 +396,7 @@ def optimal_price_model(spark: SparkSession, root: str) -> DataFrame:
     from staylens.operators import models
 
     t = _t(spark, root)
-    return models.optimal_price_model(t.bookings, t.rooms)
+    return models.optimal_price_model(t.bookings, t.rooms, t.payments)
 
 
 # Tables for BI tools and offers

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,33 +59,26 @@ def land_table(raw: DataFrame, table: str, target: str) -> DataFrame:
     """Land one extract under ``target`` and return its one-row count report.
 
     Kept rows go to ``<target>/<table>``, quarantined rows (table name,
-    reason, row as JSON text) to ``<target>/quarantine/<table>``. The
-    de-duplicated rows are persisted for the three passes over them; the
-    de-duplication is deterministic, so a lost block is simply recomputed.
+    reason, row as JSON text) to ``<target>/quarantine/<table>``. A rule
+    looks at one row alone, so the rows are split while they are read and
+    each side drops its own copies. The written files tell how many rows
+    are left; the others were copies.
     """
-    columns = raw.columns
-    deduped = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    annotated = deduped.withColumn("_reason", _quarantine_reason(table, deduped)).persist(
-        StorageLevel.MEMORY_AND_DISK
+    spark, columns = raw.sparkSession, raw.columns
+    reason = _quarantine_reason(table, raw)
+    kept = raw.where(reason.isNull()).distinct().select(*_normalized(table, columns))
+    kept.write.parquet(f"{target}/{table}")
+    raw.where(reason.isNotNull()).distinct().select(
+        F.lit(table).alias("table_name"), reason.alias("reason"), F.to_json(F.struct(*columns)).alias("row")
+    ).write.parquet(f"{target}/quarantine/{table}")
+    rows_read = raw.count()
+    rows_kept = spark.read.parquet(f"{target}/{table}").count()
+    quarantined = spark.read.parquet(f"{target}/quarantine/{table}").count()
+    counts = spark.createDataFrame(
+        [(table, rows_read, rows_read - rows_kept - quarantined, quarantined, rows_kept)],
+        "table_name string, rows_read long, rows_duplicate long, rows_quarantined long, rows_kept long",
     )
-    try:
-        annotated.where(F.col("_reason").isNull()).select(*_normalized(table, columns)).write.format(
-            "parquet"
-        ).save(f"{target}/{table}")
-        annotated.where(F.col("_reason").isNotNull()).select(
-            F.lit(table).alias("table_name"),
-            F.col("_reason").alias("reason"),
-            F.to_json(F.struct(*columns)).alias("row"),
-        ).write.format("parquet").save(f"{target}/quarantine/{table}")
-        counts = annotated.agg(
-            F.lit(table).alias("table_name"),
-            F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows_read"),
-            F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("rows_duplicate"),
-            F.count_if(F.col("_reason").isNotNull()).cast("bigint").alias("rows_quarantined"),
-        ).withColumn("rows_kept", F.col("rows_read") - F.col("rows_duplicate") - F.col("rows_quarantined"))
-        counts.write.format("parquet").save(f"{target}/landing_report/{table}")
-    finally:
-        annotated.unpersist()
+    counts.write.parquet(f"{target}/landing_report/{table}")
     return counts
 
 

@@ -145,15 +145,15 @@ def _brute_force(rooms, stays):
     for key, points in obs.items():
         x = np.array([p for p, _ in points])
         occ = np.array([o for _, o in points])
-        slope, intercept = np.polyfit(x, occ, 1) if len(set(x)) > 1 else (0.0, occ.mean())
-        if slope < 0:
-            recommended = min(max(-intercept / (2 * slope), x.min()), x.max())
-        else:
-            recommended = x.max()
+        varied = len(set(x)) > 1
+        slope, intercept = np.polyfit(x, occ, 1) if varied else (0.0, occ.mean())
+        fit = 0.0 if not varied else np.corrcoef(x, occ)[0, 1] ** 2 if occ.std() else 1.0
+        tells = slope < 0 and fit >= 0.1
+        recommended = min(max(-intercept / (2 * slope), x.min()), x.max()) if tells else x.mean()
         out[key] = dict(
             slope=slope,
             recommended=recommended,
-            expected=min(max(intercept + slope * round(recommended, 2), 0.0), 1.0),
+            expected=min(max(intercept + slope * round(recommended, 2), 0.0), 1.0) if tells else occ.mean(),
             avg_price=x.mean(),
             occupancy=occ.mean(),
             revpar=(x * occ).mean(),
@@ -162,6 +162,18 @@ def _brute_force(rooms, stays):
     return out
 
 
+def _list_price_payments(spark, rooms, stays):
+    """Every stay is paid at its room's list price, in two parts of which one is delivered twice."""
+    price = {r[0]: r[2] or Decimal(0) for r in rooms}
+    rows = []
+    for i, (room, a, b, _) in enumerate(stays, start=1):
+        day = dt.date.fromisoformat(a)
+        half = price[room] * (dt.date.fromisoformat(b) - day).days / 2
+        first, second = ((2 * i + n, i, half, day, None, "cash", ts(a)) for n in (0, 1))
+        rows += [first, second, second]
+    return _frame(spark, "payments", rows)
+
+
 def test_optimal_price_model_matches_brute_force_fit(spark):
     rooms, stays = _price_rows()
     room_df = _frame(spark, "rooms", rooms)
@@ -173,7 +185,7 @@ def test_optimal_price_model_matches_brute_force_fit(spark):
             for i, (room, a, b, status) in enumerate(stays, start=1)
         ],
     )
-    got = {(r["room_type"], r["month"]): r for r in models.optimal_price_model(booking_df, room_df).collect()}
+    got = {(r["room_type"], r["month"]): r for r in models.optimal_price_model(booking_df, room_df, _list_price_payments(spark, rooms, stays)).collect()}
     expected = _brute_force(rooms, stays)
     assert set(got) == set(expected)
     for key, e in expected.items():
@@ -200,7 +212,28 @@ def test_price_observations_count_unsold_months(spark):
             for i, (room, a, b, status) in enumerate(stays, start=1)
         ],
     )
-    occ = models.room_month_occupancy(booking_df, room_df)
+    occ = models.room_month_occupancy(booking_df, room_df, _list_price_payments(spark, rooms, stays))
     # Five priced, typed rooms over the 14 months from January 2024 to February 2025.
     assert occ.count() == 5 * 14
     assert occ.where(F.col("occupancy") == 0).count() > 0
+
+
+def test_planted_demand_gives_its_best_price(spark):
+    # In April 20, 15 and 10 nights are sold at 100, 150 and 200: revenue 100*20, 150*15, 200*10 peaks at 150.
+    sold = {1: (100, 20), 2: (150, 15), 3: (200, 10)}
+    rooms = _frame(spark, "rooms", [(i, "Suite", Decimal(p), "ok") for i, (p, _) in sold.items()])
+    bookings = _frame(
+        spark,
+        "bookings",
+        [(i, 1, i, dt.date(2024, 4, 1), dt.date(2024, 4, 1 + n), "Confirmed", ts("2024-03-01"), None) for i, (_, n) in sold.items()],
+    )
+
+    def model(part):
+        payments = [(i, i, Decimal(p * n) * part, dt.date(2024, 4, 1), None, "cash", ts("2024-04-01")) for i, (p, n) in sold.items()]
+        return models.optimal_price_model(bookings, rooms, _frame(spark, "payments", payments)).first()
+
+    full, half = model(1), model(Decimal("0.5"))
+    assert (full["recommended_price"], full["price_fit"], full["expected_occupancy"]) == (150.0, 1.0, 0.5)
+    assert full["current_revpar"] == pytest.approx(6250 / 90, abs=0.01)
+    assert (half["recommended_price"], half["current_revpar"]) == (150.0, pytest.approx(3125 / 90, abs=0.01))
+    assert full["expected_revpar"] == 75.0 and half["expected_revpar"] == 37.5
