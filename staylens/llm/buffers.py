@@ -7,7 +7,8 @@ the memory of a task does not depend on how many rows a partition has.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import functools
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,30 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _powers: dict[int, np.ndarray] = {}
+_kept: dict = {}
+
+
+def kept_between_tasks(make: Callable) -> Callable:
+    """Keep the last result of ``make`` for the next task of the same worker process.
+
+    Workers serve one operator after another, so only one result is kept of
+    all functions with this decorator.
+    """
+
+    @functools.wraps(make)
+    def get(*args):
+        key = (make.__qualname__, *args)
+        if key not in _kept:
+            _kept.clear()
+            _kept[key] = make(*args)
+        return _kept[key]
+
+    return get
+
+
+def forget_kept() -> None:
+    """Free what earlier operators have kept in this worker process."""
+    _kept.clear()
 
 
 @dataclass

@@ -11,7 +11,6 @@ together.
 
 from __future__ import annotations
 
-import functools
 import re
 from dataclasses import dataclass
 
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.bpe import PairTable
-from staylens.llm.buffers import text_slices
+from staylens.llm.buffers import kept_between_tasks, text_slices
 from staylens.llm.rows import documents, with_missing_ids
 from staylens.llm.segments import SegmentMemory
 
@@ -154,7 +153,7 @@ def train(labelled: DataFrame, pieces: tuple[str, ...], texts: int = TRAINING_TE
     return LanguageModel(pieces, languages, _fit(pieces, list(index), counts).tobytes())
 
 
-@functools.lru_cache(maxsize=1)
+@kept_between_tasks
 def _word_scores(model: LanguageModel) -> SegmentMemory:
     """Log probability of a word in each language, as 32-bit floats."""
     finder, table = _Pieces(model.pieces), model.probabilities()

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.buffers import text_slices
+from staylens.llm.buffers import forget_kept, text_slices
 from staylens.llm.components import components, local_components
 from staylens.llm.rows import chosen_documents, documents, with_missing_ids
 from staylens.plans.session import reliable_checkpoint
@@ -53,6 +53,7 @@ def simhash(docs: DataFrame, words: int = 3) -> DataFrame:
     """
 
     def tasks(batches):
+        forget_kept()
         for part in text_slices(batches):
             prints = np.zeros((len(part.doc_ids), 8), np.uint8)
             for i, text in enumerate(part.texts()):

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.buffers import TextSlice, expand, hash_spans, mix, ranges, split_by, squeeze, text_slices
+from staylens.llm.buffers import TextSlice, expand, forget_kept, hash_spans, mix, ranges, split_by, squeeze, text_slices
 from staylens.llm.rows import NO_ID, documents, free_name, with_missing_ids
 from staylens.plans.session import reliable_checkpoint
 
@@ -161,6 +161,7 @@ def _found_spans(docs: DataFrame, threshold: int, buckets: int) -> DataFrame:
         return (mix(digit.astype(np.uint64)) % _U(shards)).astype(np.int64)
 
     def deal(batches):
+        forget_kept()
         held, size = [], 0
 
         def send():

@@ -20,6 +20,7 @@ import numpy as np
 import regex
 
 from staylens.llm import bpe
+from staylens.llm.buffers import kept_between_tasks
 
 REMEMBERED = 250_000
 LONGEST_REMEMBERED = 64
@@ -113,7 +114,7 @@ def rank_memory(content: bytes, pattern: str = SPLIT_PATTERN) -> SegmentMemory:
     return SegmentMemory(solve)
 
 
-@functools.lru_cache(maxsize=1)
+@kept_between_tasks
 def word_memory(content: bytes) -> WordMemory:
     """Ids of words (bytes between white space) for a tokenizer file that drops white space.
 
