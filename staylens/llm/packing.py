@@ -12,6 +12,7 @@ length.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -27,6 +28,9 @@ from staylens.llm.segments import make_room, word_memory
 from staylens.operators.ranking import global_rank
 from staylens.plans.session import reliable_checkpoint
 
+# A capital before a character from U+0300 on, where marks that combine with letters begin.
+_MARKED_CAPITAL = re.compile(rb"[A-Z][\xcc-\xf4]")
+
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Token ids of each text and ``end_id``, cut only where they exceed ``capacity``.
@@ -40,8 +44,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     def tasks(batches):
         memory = word_memory(content)
         for part in text_slices(batches):
-            # The tokenizer ignores case, but for its special tokens.
-            texts = [(t if b"<" in t else t.lower()).split() for t in part.texts()]
+            # The tokenizer ignores case, but for its special tokens and for
+            # marked capitals: it composes them first, and some have no composed
+            # form while their small letters have one.
+            texts = [(t if b"<" in t or not t.isascii() and _MARKED_CAPITAL.search(t) else t.lower()).split() for t in part.texts()]
             make_room(memory)
             rows = []
             for doc, words in zip(part.doc_ids.tolist(), texts):
