@@ -25,7 +25,10 @@ REPEATED_BYTES = 100
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; a text without a letter has none."""
+    """Documents whose language can be told; a text without a letter has none.
+
+    If no document is labelled, all texts with a letter stay.
+    """
     model = languages.train(docs, languages.vocabulary_pieces(tokenizer_file("piece_bpe_32k.model")))
     return languages.in_known_language(docs, model)
 

@@ -211,10 +211,19 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text has a language."""
+    """The rows of ``docs``, with all their columns, whose text has a language.
+
+    A model that knows no language cannot tell which, so it rejects only texts
+    without a letter.
+    """
+
+    def has_language(part) -> list[bool]:
+        if not model.languages:
+            return [_LETTER.search(t.decode()) is not None for t in part.texts()]
+        return [name != UNDETERMINED for name in _judge(part, model)[0]]
 
     def tasks(batches):
         for part in text_slices(batches):
-            yield part.rows.filter(pa.array([name != UNDETERMINED for name in _judge(part, model)[0]]))
+            yield part.rows.filter(pa.array(has_language(part)))
 
     return docs.mapInArrow(tasks, docs.schema)
