@@ -41,6 +41,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 # What is known of a word: times seen, different words before it, and how many words follow it once, twice, more often.
 KNOWN = np.dtype([("count", "<u8"), ("before", "<u8"), ("once", "<u8"), ("twice", "<u8"), ("more", "<u8")])
+# Pairs whose count does not fit beside their hash.
+OFTEN = np.dtype([("pair", "<u8"), ("count", "<u8")])
 
 
 def tokens(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -73,20 +75,10 @@ def _pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """48-bit hashes of word pairs, in the upper bits; the lower ones hold the count."""
+    """48-bit hashes of word pairs, in the upper bits; the lower ones hold the count, or all ones if it is in the file of frequent pairs."""
     return _pair_hashes(first, second) & ~_COUNT
 
 
-def _short(count: np.ndarray) -> np.ndarray:
-    """Counts in 16 bits: exact below 2048, above that eleven leading bits and a power of two."""
-    power = np.maximum(np.ceil(np.log2(count + 1)).astype(np.uint64), 11) - np.uint64(11)
-    return (count >> power) | (power << np.uint64(11))
-
-
-def _long(short: np.ndarray) -> np.ndarray:
-    return (short & np.uint64(2047)) << (short >> np.uint64(11))
-
-
 def _add_up(first: np.ndarray, second: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One row for each pair of words."""
     order = np.argsort(_pair_hashes(first, second))
@@ -183,7 +175,12 @@ def train(docs: DataFrame) -> LanguageModel:
         if not blobs:
             return
         first, second, seen = _add_up(*map(np.concatenate, zip(*(expand(v, np.uint64, np.uint64, np.uint64) for _, v in blobs))))
-        _store(folder, f"pairs-{blobs[0][0]}", np.sort(_pair_keys(first, second) | _short(seen)))
+        keys, often = _pair_keys(first, second), seen >= _COUNT
+        _store(folder, f"pairs-{blobs[0][0]}", np.sort(keys | np.minimum(seen, _COUNT)))
+        if often.any():
+            frequent = np.zeros(int(often.sum()), OFTEN)
+            frequent["pair"], frequent["count"] = keys[often], seen[often]
+            _store(folder, f"often-{blobs[0][0]}", np.sort(frequent))
         words, of = np.unique(np.concatenate([second, first]), return_inverse=True)
         after, before = of[: len(second)], of[len(second) :]
         columns = [np.bincount(after, seen, len(words)), np.bincount(after, minlength=len(words))]
@@ -253,7 +250,12 @@ class _Reader:
             hit = at < len(stored)
             value = stored[at[hit]]
             same = value & ~_COUNT == keys[own][hit]
-            seen[own[hit][same]] = _long(value[same] & _COUNT)
+            key, count = value[same] & ~_COUNT, value[same] & _COUNT
+            more = count == _COUNT
+            if more.any():
+                often = self.file(f"often-{shard}", OFTEN)
+                count[more] = often["count"][np.searchsorted(often["pair"], key[more])]
+            seen[own[hit][same]] = count
         return seen
 
 

@@ -69,6 +69,15 @@ def test_scores_equal_the_formulas(spark, texts):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_frequent_pairs_keep_their_exact_counts(spark):
+    texts = ["a b " * 3001, "c d " * 70_001, "a c b d", "a b", "b a", "c d", "d c"]
+    docs, plain = documents(spark, texts), PlainModel(texts)
+    rows = {r.doc_id: r.score for r in language_model.score(docs, language_model.train(docs)).collect()}
+    for i, text in enumerate(texts):
+        line = words_of(text)
+        assert math.isclose(rows[i], sum(math.log10(plain.chance(a, b)) for a, b in zip(["<s>", *line], line)), rel_tol=1e-9), text[:10]
+
+
 def test_probabilities_sum_to_one(texts):
     plain = PlainModel(texts[:60])
     for v in ("<s>", "the", "never seen"):
