@@ -55,8 +55,8 @@ def cancellation_rate_by_room_type(bookings: DataFrame, rooms: DataFrame) -> Dat
 def cancellation_reasons(bookings: DataFrame, rooms: DataFrame, booking_changes: DataFrame) -> DataFrame:
     """Cancellation rate broken down by the booking traits that may explain it.
 
-    The extracts carry no reason field, so the report measures the likely
-    drivers instead: lead time between booking and arrival, length of stay,
+    The reasons that guests and staff gave, in ``cancellation_notes``, are not
+    read; the report measures the likely drivers instead: lead time between booking and arrival, length of stay,
     room type, check-in season, whether the guest wrote a special request,
     and the channel of the booking's first change in the feed, whatever that
     change was. For
