@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm import (
+    alignment,
     byte_pairs,
+    collocations,
     exact_duplicates,
     fingerprints,
     language_model,
     languages,
     near_duplicates,
     packing,
+    quality,
     repeats,
     sharding,
     token_counts,
@@ -24,6 +27,7 @@ CONTEXT_TOKENS = 1024
 SEQUENCE_TOKENS = 2048
 REPEATED_BYTES = 50
 SHARDS = 8
+GOOD_FROM = 0.3
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,3 +122,22 @@ def document_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two to four words that hold together most firmly in each language."""
+    return collocations.collocations(documents(spark, folder))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, by a model that has not seen the labels of a fifth of them."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = (remainder(5) == 0).alias("held_out")
+    scores = quality.quality_scores(documents(spark, folder), labels.where(remainder(5) != 0))
+    return scores.select("doc_id", held_out, "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and a piece tokenizer match in each document."""
+    files = map(tokenizer_file, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.token_alignment(documents(spark, folder), *files)
