@@ -5,11 +5,11 @@ in the same piece of text, padded where the piece ends. Every shorter phrase
 starts some window, so ROLLUP over the window's columns, summing over its last
 words first, gives the counts of all lengths from one table.
 
-A phrase cannot occur more often than any two neighbours in it. So windows also
-end before a pair of words that is too rare for any phrase in question. Which
-pairs are frequent is told by a bitmap of their hashes, of the same size for
-any corpus: where hashes meet, a window is longer than it need be, and no
-count changes.
+A phrase cannot occur more often than any shorter run of words in it. So windows
+also end where a run of words is too rare for any phrase in question. Which
+runs are frequent is told by bitmaps of their hashes, of the same size for any
+corpus: where hashes meet, a window is longer than it need be, and no count
+changes.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from staylens.llm.buffers import TextSlice, hash_spans, mix, text_slices
 from staylens.plans.session import reliable_checkpoint
 
 UNKNOWN_LANGUAGE = "und"
-_CELLS = 1 << 26  # bits of the bitmap of frequent pairs
+_CELLS = 1 << 26  # bits of a bitmap of frequent runs
+_HASH = np.uint64((1 << 48) - 1)
 _BITMAP_BITS = 32_768  # of one value of Spark's bitmap functions
 _SLICE_BYTES = 4 << 20
 _PARTS = 64
@@ -53,12 +54,24 @@ class _Words:
         self.joined[:-1] = (piece[1:] == piece[:-1]) & (self.row[1:] == self.row[:-1])
         self.languages = part.rows.column("lang").dictionary_encode()
 
-    def pairs(self) -> np.ndarray:
-        """Hash of each word with the next one and the language; the last is without meaning."""
-        words = hash_spans(self.data, self.starts, self.ends)
+    def frequent_runs(self, bitmaps: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """Where runs of 2, 3, ... words start that are frequent by a bitmap each, and what may come next.
+
+        That is, where runs one word longer start whose own parts are all
+        frequent, and the hashes of these runs.
+        """
         salt = np.array([zlib.crc32(x.encode()) for x in self.languages.dictionary.to_pylist()], np.uint64)
-        language = salt[self.languages.indices.to_numpy()[self.row]]
-        return mix(words + mix(np.roll(words, -1) + language))
+        words = hash_spans(self.data, self.starts, self.ends)
+        run = words + salt[self.languages.indices.to_numpy()[self.row]]
+        frequent, possible = [], self.joined
+        for length in range(2, len(bitmaps) + 3):
+            run = mix(run + mix(np.roll(words, 1 - length)))
+            if length < len(bitmaps) + 2:
+                cell = (run & np.uint64(_CELLS - 1)).astype(np.int64)
+                found = (bitmaps[length - 2][cell >> 3] >> (cell & 7).astype(np.uint8)) & 1
+                frequent.append(possible & found.astype(bool))
+                possible = frequent[-1] & np.roll(frequent[-1], -1)
+        return frequent, possible, run & _HASH
 
     def texts(self) -> pa.DictionaryArray:
         """The words themselves, each different one once."""
@@ -71,22 +84,21 @@ class _Words:
         return words.dictionary_encode()
 
 
-def _cell(pair: np.ndarray) -> np.ndarray:
-    return (pair & np.uint64(_CELLS - 1)).astype(np.int64)
-
+def _frequent_runs(texts: DataFrame, min_count: int, shorter: list) -> np.ndarray:
+    """A bit for each cell that a run of words with at least ``min_count`` occurrences falls into.
 
-def _frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
-    """A bit for each cell that a pair of neighbouring words with at least ``min_count`` occurrences falls into."""
+    The runs are one word longer than those of the last bitmap in ``shorter``.
+    """
 
     def tasks(batches):
         for part in text_slices(batches, _SLICE_BYTES):
-            words = _Words(part)
-            pair, n = np.unique(words.pairs()[words.joined], return_counts=True)
-            yield pa.record_batch({"pair": pair.view(np.int64), "n": n.astype(np.int64)})
+            _, possible, runs = _Words(part).frequent_runs([b.value for b in shorter])
+            run, n = np.unique(runs[possible], return_counts=True)
+            yield pa.record_batch({"run": run.view(np.int64), "n": n.astype(np.int64)})
 
-    frequent = texts.mapInArrow(tasks, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    cell = F.col("pair").bitwiseAND(_CELLS - 1) + 1
-    blocks = frequent.groupBy(F.bitmap_bucket_number(cell).alias("block")).agg(
+    counts = texts.mapInArrow(tasks, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    cell = F.col("run").bitwiseAND(_CELLS - 1) + 1
+    blocks = counts.where(F.col("n") >= min_count).groupBy(F.bitmap_bucket_number(cell).alias("block")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits")
     )
     bitmap = np.zeros((_CELLS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
@@ -105,22 +117,21 @@ def phrase_counts(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
         F.lit(0).cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
     )
-    bitmap = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(texts, min_count))
+    bitmaps: list = []
+    for _ in range(2, longest):
+        bitmaps.append(docs.sparkSession.sparkContext.broadcast(_frequent_runs(texts, min_count, bitmaps)))
     columns = [f"word{i}" for i in range(longest)]
 
     def tasks(batches):
-        frequent = bitmap.value
         for part in text_slices(batches, _SLICE_BYTES):
             words = _Words(part)
             if not len(words.starts):
                 continue
-            cell = _cell(words.pairs())
-            goes_on = words.joined & ((frequent[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1).astype(bool)
-            texts, reaches = words.texts(), np.ones(len(cell), bool)
-            lead, window = texts.indices.to_numpy(), {"lang": words.languages.indices.take(pa.array(words.row))}
-            for column in columns:
-                window[column] = np.where(reaches, lead, -1)
-                lead, reaches, goes_on = np.roll(lead, -1), reaches & goes_on, np.roll(goes_on, -1)
+            frequent, possible, _ = words.frequent_runs([b.value for b in bitmaps])
+            texts, window = words.texts(), {"lang": words.languages.indices.take(pa.array(words.row))}
+            lead = texts.indices.to_numpy()
+            for i, (column, reaches) in enumerate(zip(columns, [True, *frequent, possible])):
+                window[column] = np.where(reaches, np.roll(lead, -i), -1)
             counts = pa.table(window).group_by(["lang", *columns], use_threads=False).aggregate([([], "count_all")])
             shown = pa.concat_arrays([texts.dictionary.cast(pa.string()), pa.array([""])])
             found = {"lang": words.languages.dictionary.take(counts["lang"].combine_chunks())}
