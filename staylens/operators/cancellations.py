@@ -1,8 +1,11 @@
-"""Cancellation rates, overall and per room type, and what cancelled bookings have in common."""
+"""Cancellation rates, and the noted reasons and booking traits behind them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions import (
@@ -14,6 +17,7 @@ from staylens.functions import (
     season,
     utc_date,
 )
+from staylens.functions.text import trimmed
 from staylens.operators.common import one_row, room_types
 
 
@@ -52,68 +56,117 @@ def cancellation_rate_by_room_type(bookings: DataFrame, rooms: DataFrame) -> Dat
     )
 
 
-def cancellation_reasons(bookings: DataFrame, rooms: DataFrame, booking_changes: DataFrame) -> DataFrame:
-    """Cancellation rate broken down by the booking traits that may explain it.
+TRAITS = ("lead time", "stay length", "room type", "season", "special request", "first channel")
+
+
+def _code(column: str) -> Column:
+    """A free-text code trimmed and in lower case; NULL if nothing is left."""
+    return F.nullif(F.lower(trimmed(column)), F.lit(""))
+
 
-    The reasons that guests and staff gave, in ``cancellation_notes``, are not
-    read; the report measures the likely drivers instead: lead time between booking and arrival, length of stay,
-    room type, check-in season, whether the guest wrote a special request,
-    and the channel of the booking's first change in the feed, whatever that
-    change was. For
-    each factor value it gives the bookings, the Cancelled ones, the rate,
-    and the lift over the overall rate; factors are stacked in one long
-    table (factor, value) so a dashboard can rank them together.
+def booking_traits(bookings: DataFrame, rooms: DataFrame, booking_changes: DataFrame, notes: DataFrame) -> DataFrame:
+    """Each booking's ``booking_id``, ``cancelled``, a column per trait of ``TRAITS``, and its different noted ``reasons``.
+
+    Traits are text; one that a booking lacks is NULL. The first channel is the
+    source of the booking's earliest change. Copies of changes and notes alter
+    nothing.
     """
     channel = booking_changes.groupBy("booking_id").agg(
-        F.min_by("source", F.struct("changed_at", "change_id")).alias("first_channel")
+        _code(F.min_by("source", F.struct("changed_at", "change_id"))).alias("first channel")
     )
-    lead = F.datediff("check_in", utc_date("created_at"))
-    nights = F.datediff("check_out", "check_in")
-    traits = (
-        bookings.join(channel, "booking_id", "left")
-        .join(room_types(rooms).select("room_id", "room_type"), "room_id", "left")
+    noted = notes.groupBy("booking_id").agg(F.array_sort(F.collect_set(_code("reason"))).alias("reasons"))
+    lead, nights = F.datediff("check_in", utc_date("created_at")), F.datediff("check_out", "check_in")
+    # The join on the room comes first: a busy room can be split there, as the next join deals the rows out anew.
+    return (
+        bookings.join(room_types(rooms).select("room_id", F.col("room_type").alias("room type")), "room_id", "left")
+        .join(channel, "booking_id", "left")
+        .join(noted, "booking_id", "left")
         .select(
+            "booking_id",
             is_status("status", CANCELLED).alias("cancelled"),
-            F.when(lead < 0, "before creation")
-            .when(lead <= 7, "0-7 days")
-            .when(lead <= 30, "8-30 days")
-            .when(lead <= 90, "31-90 days")
-            .otherwise("over 90 days")
-            .alias("lead_time"),
-            F.when(nights.isNull() | (nights <= 0), "no nights")
-            .when(nights <= 2, "1-2 nights")
-            .when(nights <= 6, "3-6 nights")
-            .otherwise("7+ nights")
-            .alias("stay_length"),
-            F.coalesce("room_type", F.lit("unknown")).alias("room_type"),
+            F.when(lead < 0, "below 0").when(lead < 7, "0-6").when(lead < 30, "7-29").when(lead < 90, "30-89").otherwise("90+")
+            .alias("lead time"),
+            F.when(nights > 0, nights.cast("string")).alias("stay length"),
+            "room type",
             season("check_in").alias("season"),
-            F.when(F.length(F.trim("special_request")) > 0, "with request").otherwise("no request").alias("request"),
-            F.coalesce(F.lower(F.trim("first_channel")), F.lit("none recorded")).alias("first_channel"),
+            F.when(F.length(trimmed("special_request")) > 0, "yes").otherwise("no").alias("special request"),
+            "first channel",
+            F.coalesce("reasons", F.array().cast("array<string>")).alias("reasons"),
         )
     )
-    factors = ["lead_time", "stay_length", "room_type", "season", "request", "first_channel"]
-    stacked = traits.select(
-        "cancelled",
-        F.explode(
-            F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).cast("string").alias("value")) for f in factors])
-        ).alias("kv"),
-    ).select("cancelled", "kv.factor", "kv.value")
-    by_value = stacked.groupBy("factor", "value").agg(
-        F.count(F.lit(1)).alias("bookings"), F.count_if("cancelled").alias("cancelled")
+
+
+def cancellation_reasons(bookings: DataFrame, rooms: DataFrame, booking_changes: DataFrame, notes: DataFrame) -> DataFrame:
+    """What guests and staff noted about cancellations, and which kinds of booking are cancelled more often.
+
+    One row per factor and value: the bookings with the value, how many of them
+    are Cancelled, their share in percent, and the lift over the share of all
+    bookings. Factors are the ``TRAITS`` and the ``noted reason``, under which a
+    booking with several reasons counts once each. Bookings without a value
+    form the NULL group.
+    """
+    stated = [F.struct(F.lit(t).alias("factor"), F.col(t).alias("value")) for t in TRAITS]
+    reasons = F.when(F.size("reasons") > 0, F.col("reasons")).otherwise(F.array(F.lit(None).cast("string")))
+    noted = F.transform(reasons, lambda r: F.struct(F.lit("noted reason").alias("factor"), r.alias("value")))
+    by_value = (
+        booking_traits(bookings, rooms, booking_changes, notes)
+        .select("cancelled", F.inline(F.concat(F.array(*stated), noted)))
+        .groupBy("factor", "value")
+        .agg(F.count(F.lit(1)).alias("bookings"), F.count_if("cancelled").alias("cancelled"))
+    )
+    # Every booking has one lead time, so these values add up to all bookings.
+    overall = by_value.where(F.col("factor") == TRAITS[0]).agg((F.sum("cancelled") / F.sum("bookings")).alias("overall"))
+    rate = F.col("cancelled") / F.col("bookings")
+    return by_value.crossJoin(one_row(overall)).select(
+        "factor", "value", "bookings", "cancelled",
+        (100 * F.col("cancelled") / F.col("bookings")).alias("cancellation_rate"),
+        F.when(F.col("overall") > 0, rate / F.nullif(F.col("overall"), F.lit(0.0))).alias("lift"),
+    )
+
+
+def noted_cancellation_reasons(
+    bookings: DataFrame, rooms: DataFrame, booking_changes: DataFrame, notes: DataFrame, min_support: float = 1
+) -> DataFrame:
+    """Which noted reasons go with which kinds of cancelled booking.
+
+    Only Cancelled bookings with a noted reason take part. For each reason and
+    each set of traits, from none to all, that at least ``min_support`` percent
+    of them have together: the bookings, their share of all (``support``), of
+    those with these traits (``confidence``), and how many times that is the
+    reason's share among all (``lift``).
+
+    Bookings with the same reason and traits are counted together first, so the
+    64 sets of traits are formed from a table that the values bound, not from
+    the bookings. A NULL reason there stands for all bookings, each counted once.
+    """
+    named = [F.concat(F.lit(f"{t}="), F.col(t)).alias(t) for t in TRAITS]
+    alike = (
+        booking_traits(bookings, rooms, booking_changes, notes)
+        .where(F.col("cancelled") & (F.size("reasons") > 0))
+        .select(*named, F.explode(F.concat("reasons", F.array(F.lit(None).cast("string")))).alias("reason"))
+        .groupBy("reason", *TRAITS).agg(F.count(F.lit(1)).alias("n"))
+    )
+    sets = [["reason", *chosen] for size in range(len(TRAITS) + 1) for chosen in combinations(TRAITS, size)]
+    has_all = reduce(lambda a, b: a & b, [(F.grouping(t) == 1) | F.col(t).isNotNull() for t in TRAITS])
+    counts = (
+        alike.groupingSets(sets, "reason", *TRAITS)
+        .agg(F.sum("n").alias("bookings"), F.concat_ws("; ", *TRAITS).alias("traits"), has_all.alias("has_all"))
+        .where("has_all").select("reason", "traits", "bookings")
+    )
+    everyone = counts.where("reason IS NULL").select("traits", F.col("bookings").alias("with_traits"))
+    total = everyone.where("traits = ''").select(F.col("with_traits").alias("total"))
+    reasons = counts.where("reason IS NOT NULL")
+    alone = reasons.where("traits = ''").select("reason", F.col("bookings").alias("with_reason"))
+    n = F.col("bookings")
+    return (
+        reasons.crossJoin(one_row(total)).where(n * 100 >= F.lit(min_support) * F.col("total"))
+        .join(everyone, "traits").join(alone, "reason")
+        .select(
+            "reason", "traits", "bookings", (100 * n / F.col("total")).alias("support"),
+            (100 * n / F.col("with_traits")).alias("confidence"),
+            ((n / F.col("with_traits")) / (F.col("with_reason") / F.col("total"))).alias("lift"),
+        )
     )
-    # Every factor covers all bookings, so its values add up to the totals. Products of counts need wide numbers.
-    factor, wide = Window.partitionBy("factor"), "decimal(19,0)"
-    totals = {"all_n": F.sum("bookings").over(factor), "all_c": F.sum("cancelled").over(factor)}
-    return by_value.withColumns(totals).select(
-        "factor",
-        "value",
-        F.col("bookings").cast("bigint").alias("bookings"),
-        F.col("cancelled").cast("bigint").alias("cancelled"),
-        rounded_share("cancelled", "bookings").alias("cancellation_rate"),
-        rounded_ratio(
-            F.col("cancelled").cast(wide) * F.col("all_n").cast(wide), F.col("bookings").cast(wide) * F.col("all_c").cast(wide), 3
-        ).alias("lift"),
-    ).orderBy("factor", F.col("lift").desc_nulls_last())
 
 
 # Reference SQL (DuckDB) for the reports above, over views named after the tables.
@@ -147,46 +200,76 @@ FROM g
 _LEAD = "date_diff('day', CAST(b.created_at AS DATE), b.check_in)"
 _NIGHTS = "date_diff('day', b.check_in, b.check_out)"
 
-CANCELLATION_REASONS_SQL = f"""
-WITH channel AS (
-  SELECT booking_id, source AS first_channel
+_TRAITS_SQL = f"""
+channel AS (
+  SELECT booking_id, nullif(lower(trim(source, chr(9) || chr(10) || chr(13) || ' ')), '') AS first_channel
   FROM (SELECT booking_id, source, row_number() OVER (PARTITION BY booking_id ORDER BY changed_at, change_id) AS k
         FROM booking_changes)
   WHERE k = 1
 ),
+reasons AS (
+  SELECT DISTINCT booking_id, lower(trim(reason, chr(9) || chr(10) || chr(13) || ' ')) AS reason
+  FROM cancellation_notes
+  WHERE trim(reason, chr(9) || chr(10) || chr(13) || ' ') <> ''
+),
 traits AS (
-  SELECT coalesce({_STATUS.format(c='b.status')} = 'Cancelled', false) AS cancelled,
-         CASE WHEN {_LEAD} < 0 THEN 'before creation' WHEN {_LEAD} <= 7 THEN '0-7 days'
-              WHEN {_LEAD} <= 30 THEN '8-30 days' WHEN {_LEAD} <= 90 THEN '31-90 days'
-              ELSE 'over 90 days' END AS lead_time,
-         CASE WHEN {_NIGHTS} IS NULL OR {_NIGHTS} <= 0 THEN 'no nights' WHEN {_NIGHTS} <= 2 THEN '1-2 nights'
-              WHEN {_NIGHTS} <= 6 THEN '3-6 nights' ELSE '7+ nights' END AS stay_length,
-         coalesce({_TYPE.format(c='r.room_type')}, 'unknown') AS room_type,
+  SELECT b.booking_id,
+         coalesce({_STATUS.format(c='b.status')} = 'Cancelled', false) AS cancelled,
+         CASE WHEN {_LEAD} < 0 THEN 'below 0' WHEN {_LEAD} <= 6 THEN '0-6'
+              WHEN {_LEAD} <= 29 THEN '7-29' WHEN {_LEAD} <= 89 THEN '30-89' ELSE '90+' END AS lead_time,
+         CASE WHEN {_NIGHTS} > 0 THEN CAST({_NIGHTS} AS VARCHAR) END AS stay_length,
+         {_TYPE.format(c='r.room_type')} AS room_type,
          CASE quarter(b.check_in) WHEN 1 THEN 'Winter' WHEN 2 THEN 'Spring' WHEN 3 THEN 'Summer'
               WHEN 4 THEN 'Autumn' END AS season,
-         CASE WHEN length(trim(b.special_request)) > 0 THEN 'with request' ELSE 'no request' END AS request,
-         coalesce(lower(trim(c.first_channel)), 'none recorded') AS first_channel
+         CASE WHEN length(trim(b.special_request, chr(9) || chr(10) || chr(13) || ' ')) > 0 THEN 'yes' ELSE 'no' END AS request,
+         c.first_channel
   FROM bookings b
   LEFT JOIN channel c ON c.booking_id = b.booking_id
   LEFT JOIN rooms r ON r.room_id = b.room_id
-),
+)"""
+
+CANCELLATION_REASONS_SQL = f"""
+WITH {_TRAITS_SQL},
 stacked AS (
-  SELECT 'lead_time' AS factor, lead_time AS value, cancelled FROM traits
-  UNION ALL SELECT 'stay_length', stay_length, cancelled FROM traits
-  UNION ALL SELECT 'room_type', room_type, cancelled FROM traits
+  SELECT 'lead time' AS factor, lead_time AS value, cancelled FROM traits
+  UNION ALL SELECT 'stay length', stay_length, cancelled FROM traits
+  UNION ALL SELECT 'room type', room_type, cancelled FROM traits
   UNION ALL SELECT 'season', season, cancelled FROM traits
-  UNION ALL SELECT 'request', request, cancelled FROM traits
-  UNION ALL SELECT 'first_channel', first_channel, cancelled FROM traits
+  UNION ALL SELECT 'special request', request, cancelled FROM traits
+  UNION ALL SELECT 'first channel', first_channel, cancelled FROM traits
+  UNION ALL SELECT 'noted reason', reason, cancelled FROM traits LEFT JOIN reasons USING (booking_id)
 ),
 by_value AS (
   SELECT factor, value, count(*) AS bookings, count(*) FILTER (WHERE cancelled) AS cancelled
   FROM stacked GROUP BY factor, value
 ),
 overall AS (SELECT count(*) AS all_n, count(*) FILTER (WHERE cancelled) AS all_c FROM traits)
-SELECT factor, value, bookings, cancelled,
-       CAST((20000 * CAST(cancelled AS HUGEINT) + bookings) // (2 * bookings) AS DOUBLE) / 100 AS cancellation_rate,
-       CASE WHEN all_c > 0 THEN
-         CAST((2000 * CAST(cancelled AS HUGEINT) * all_n + CAST(bookings AS HUGEINT) * all_c)
-              // (2 * CAST(bookings AS HUGEINT) * all_c) AS DOUBLE) / 1000 END AS lift
+SELECT factor, value, bookings, cancelled, 100.0::DOUBLE * cancelled / bookings AS cancellation_rate,
+       CASE WHEN all_c > 0 THEN (cancelled::DOUBLE / bookings) / (all_c::DOUBLE / all_n) END AS lift
 FROM by_value, overall
 """
+
+NOTED_CANCELLATION_REASONS_SQL = f"""
+WITH {_TRAITS_SQL},
+chosen AS (SELECT * FROM traits WHERE cancelled AND booking_id IN (SELECT booking_id FROM reasons)),
+subsets AS (
+  SELECT booking_id, m,
+         concat_ws('; ', CASE WHEN m & 1 > 0 THEN 'lead time=' || lead_time END,
+                   CASE WHEN m & 2 > 0 THEN 'stay length=' || stay_length END,
+                   CASE WHEN m & 4 > 0 THEN 'room type=' || room_type END,
+                   CASE WHEN m & 8 > 0 THEN 'season=' || season END,
+                   CASE WHEN m & 16 > 0 THEN 'special request=' || request END,
+                   CASE WHEN m & 32 > 0 THEN 'first channel=' || first_channel END) AS traits
+  FROM chosen, (SELECT unnest(range(64)) AS m)
+  WHERE (m & 2 = 0 OR stay_length IS NOT NULL) AND (m & 4 = 0 OR room_type IS NOT NULL)
+    AND (m & 32 = 0 OR first_channel IS NOT NULL)
+),
+having_traits AS (SELECT traits, count(*) AS n FROM subsets GROUP BY traits),
+found AS (SELECT reason, traits, count(*) AS bookings FROM subsets JOIN reasons USING (booking_id) GROUP BY reason, traits),
+total AS (SELECT count(*)::DOUBLE AS n FROM chosen)
+SELECT f.reason, f.traits, f.bookings, 100 * f.bookings / total.n AS support,
+       100.0::DOUBLE * f.bookings / h.n AS confidence,
+       (f.bookings::DOUBLE / h.n) / (a.bookings / total.n) AS lift
+FROM found f JOIN having_traits h USING (traits) JOIN found a ON a.reason = f.reason AND a.traits = '', total
+WHERE 100 * f.bookings >= total.n
+"""

@@ -1,10 +1,7 @@
-"""Predictive reports: churn risk per customer and revenue-maximizing prices.
+"""The churn risk of each customer.
 
-Both are trained on the whole history with Spark's own distributed
-algorithms: the churn model is an MLlib logistic regression on features
-built with DataFrame aggregations, and the price model is a least-squares
-demand line per room type and month whose sums are ordinary grouped
-aggregates, so the fit is a closed form over a few numbers per group.
+The model is an MLlib logistic regression, trained on the whole history with
+features that DataFrame aggregations build.
 """
 
 from __future__ import annotations
@@ -15,8 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions import CANCELLED, CONFIRMED, is_status, utc_date
-from staylens.operators.common import one_row, paid_per_booking, room_types
+from staylens.functions import CANCELLED, is_status, utc_date
 
 DEFAULT_AS_OF = dt.date(2025, 2, 11)
 
@@ -158,102 +154,3 @@ def churn_model(
         F.when(probability > 0.6, "High").when(probability > 0.3, "Medium").otherwise("Low").alias("churn_risk"),
         F.lit(float(auc)).alias("holdout_auc"),
     )
-
-
-def room_month_occupancy(bookings: DataFrame, rooms: DataFrame, payments: DataFrame) -> DataFrame:
-    """Share of nights sold and money received per night on offer, by room and calendar month.
-
-    One row per room with a type and a price, per (year, month) between the
-    first and last booked night; months in which a room sold nothing count
-    with occupancy 0, so unpopular prices are not hidden. What guests paid
-    for a stay, refunds subtracted, is spread evenly over its nights.
-    """
-    stays = bookings.where(is_status("status", CONFIRMED) & (F.col("check_out") > F.col("check_in")))
-    nights = stays.join(paid_per_booking(payments), "booking_id", "left").select(
-        "room_id",
-        (F.coalesce("paid", F.lit(0)).cast("double") / F.datediff("check_out", "check_in")).alias("received"),
-        F.explode(F.sequence("check_in", F.date_sub("check_out", 1))).alias("night"),
-    )
-    sold = nights.groupBy("room_id", F.trunc("night", "month").alias("month_start")).agg(
-        F.count(F.lit(1)).alias("sold"), F.sum("received").alias("received")
-    )
-    span = stays.agg(
-        F.trunc(F.min("check_in"), "month").alias("first"), F.trunc(F.max(F.date_sub("check_out", 1)), "month").alias("last")
-    )
-    priced = (
-        room_types(rooms)
-        .where(F.col("room_type").isNotNull() & F.col("price_per_night").isNotNull())
-        .select("room_id", "room_type", F.col("price_per_night").cast("double").alias("price"))
-    )
-    grid = priced.crossJoin(one_row(span)).select(
-        "room_id",
-        "room_type",
-        "price",
-        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month_start"),
-    )
-    on_offer = F.dayofmonth(F.last_day("month_start"))
-    return grid.join(sold, ["room_id", "month_start"], "left").select(
-        "room_id",
-        "room_type",
-        "price",
-        F.month("month_start").alias("month"),
-        (F.coalesce("sold", F.lit(0)) / on_offer).alias("occupancy"),
-        (F.coalesce("received", F.lit(0.0)) / on_offer).alias("revenue"),
-    )
-
-
-def optimal_price_model(bookings: DataFrame, rooms: DataFrame, payments: DataFrame, least_fit: float = 0.1) -> DataFrame:
-    """Recommended nightly price per room type and calendar month.
-
-    Within a room type, rooms carry different prices, which traces out how
-    occupancy responds to price. For each (room_type, month) a least-squares
-    line occupancy = a + b x price is fitted across rooms and years; price x
-    (a + b x price) peaks at -a / 2b when demand falls with price. The
-    recommendation is that peak kept inside the range of prices observed,
-    where the line holds. price_fit is the share of the differences in
-    occupancy that the line explains: if it is below ``least_fit``, or demand
-    does not fall with price, prices say nothing about demand and the current
-    mean price stays.
-
-    current_revpar is the money received per night on offer, and
-    expected_revpar assumes that guests go on paying the same part of the
-    list price.
-    """
-    fitted = (
-        room_month_occupancy(bookings, rooms, payments)
-        .groupBy("room_type", "month")
-        .agg(
-            F.count(F.lit(1)).alias("observations"),
-            F.avg("price").alias("price"),
-            F.avg("occupancy").alias("occupancy"),
-            F.avg("revenue").alias("revenue"),
-            F.avg(F.col("price") * F.col("occupancy")).alias("listed"),
-            F.min("price").alias("low"),
-            F.max("price").alias("high"),
-            F.coalesce(F.regr_slope("occupancy", "price"), F.lit(0.0)).alias("slope"),
-            F.coalesce(F.regr_intercept("occupancy", "price"), F.avg("occupancy")).alias("intercept"),
-            F.coalesce(F.regr_r2("occupancy", "price"), F.lit(0.0)).alias("fit"),
-        )
-    )
-    tells = (F.col("slope") < 0) & (F.col("fit") >= least_fit)
-    peak = F.least(F.greatest(-F.col("intercept") / (2 * F.col("slope")), "low"), "high")
-    at_price = F.col("intercept") + F.col("slope") * F.col("recommended_price")
-    expected = F.when(tells, F.least(F.greatest(at_price, F.lit(0.0)), F.lit(1.0))).otherwise(F.col("occupancy"))
-    paid_part = F.when(F.col("listed") > 0, F.col("revenue") / F.col("listed")).otherwise(F.lit(0.0))
-    return (
-        fitted.withColumn("recommended_price", F.round(F.when(tells, peak).otherwise(F.col("price")), 2))
-        .select(
-            "room_type",
-            F.col("month").cast("int").alias("month"),
-            F.round("price", 2).alias("current_avg_price"),
-            F.round("occupancy", 4).alias("current_occupancy"),
-            F.round("revenue", 2).alias("current_revpar"),
-            F.round("slope", 6).alias("price_slope"),
-            F.round("fit", 4).alias("price_fit"),
-            "recommended_price",
-            F.round(expected, 4).alias("expected_occupancy"),
-            F.round(F.col("recommended_price") * expected * paid_part, 2).alias("expected_revpar"),
-            "observations",
-        )
-        .orderBy("room_type", "month")
-    )

@@ -22,9 +22,11 @@ from staylens.operators import integrity as ig
 from staylens.operators import occupancy as oc
 from staylens.operators import offers as of
 from staylens.operators import pricing as pr
+from staylens.operators import rates as ra
 from staylens.operators import revenue as rv
 from staylens.operators import rfm
 from staylens.operators import status as st
+from staylens.operators import timing as ti
 from staylens.plans.sinks import publish
 from staylens.sources import HotelTables
 from staylens.sources import landing
@@ -109,9 +111,19 @@ def seasonal_occupancy(spark: SparkSession, root: str) -> DataFrame:
     return oc.seasonal_occupancy(t.bookings, t.rooms)
 
 
+def booking_pace(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ti.booking_pace(t.bookings, t.rooms, AS_OF)
+
+
 # Review rules
 
 
+def unusual_days(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return publish(ti.unusual_days(t.bookings, t.payments), "unusual_days")
+
+
 def anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return publish(an.anomaly_flags(t.bookings, t.payments, AS_OF), "anomaly_flags")
@@ -255,6 +267,16 @@ def month_demand_tiers(spark: SparkSession, root: str) -> DataFrame:
     return pr.month_demand_tiers(_t(spark, root).bookings)
 
 
+def nightly_rates(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return publish(ra.nightly_rates(t.bookings, t.room_rates), "nightly_rates")
+
+
+def optimal_price_model(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ra.optimal_price_model(t.rooms, t.bookings, t.room_rates)
+
+
 # Cancellations
 
 
@@ -269,7 +291,12 @@ def cancellation_rate_by_room_type(spark: SparkSession, root: str) -> DataFrame:
 
 def cancellation_reasons(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return ca.cancellation_reasons(t.bookings, t.rooms, t.booking_changes)
+    return ca.cancellation_reasons(t.bookings, t.rooms, t.booking_changes, t.cancellation_notes)
+
+
+def noted_cancellation_reasons(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ca.noted_cancellation_reasons(t.bookings, t.rooms, t.booking_changes, t.cancellation_notes)
 
 
 # Customers
@@ -317,6 +344,10 @@ def distinct_guests_by_month_approx(spark: SparkSession, root: str) -> DataFrame
     return cu.distinct_guests_by_month_approx(_t(spark, root).bookings)
 
 
+def time_to_next_booking(spark: SparkSession, root: str) -> DataFrame:
+    return ti.time_to_next_booking(_t(spark, root).bookings, AS_OF)
+
+
 # RFM
 
 
@@ -392,13 +423,6 @@ def churn_model(spark: SparkSession, root: str) -> DataFrame:
     return models.churn_model(t.customers, t.bookings, t.payments, AS_OF)
 
 
-def optimal_price_model(spark: SparkSession, root: str) -> DataFrame:
-    from staylens.operators import models
-
-    t = _t(spark, root)
-    return models.optimal_price_model(t.bookings, t.rooms, t.payments)
-
-
 # Tables for BI tools and offers
 
 

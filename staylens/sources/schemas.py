@@ -1,4 +1,4 @@
-"""Declared schemas and keys of the seven reservation extracts.
+"""Declared schemas and keys of the reservation extracts.
 
 Files are always read with these schemas, never with inference: a column
 whose type drifts in a new extract fails loudly instead of silently turning
@@ -83,9 +83,31 @@ SCHEMAS: dict[str, StructType] = {
         ("arrived_at", TimestampType()),
         ("source", StringType()),
     ),
+    "room_rates": _schema(
+        ("rate_id", LongType()),
+        ("room_id", LongType()),
+        ("rate_month", DateType()),
+        ("nightly_rate", MONEY),
+    ),
+    "cancellation_notes": _schema(
+        ("note_id", LongType()),
+        ("booking_id", LongType()),
+        ("reason", StringType()),
+        ("noted_at", TimestampType()),
+    ),
+    "loyalty_signups": _schema(
+        ("signup_id", LongType()),
+        ("full_name", StringType()),
+        ("email", StringType()),
+        ("phone", StringType()),
+        ("signed_up_at", TimestampType()),
+    ),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+# The tables of the reservation system itself, which are landed and audited; the others are kept beside it.
+TABLE_NAMES: tuple[str, ...] = (
+    "customers", "rooms", "services", "bookings", "payments", "service_usage", "booking_changes"
+)
 
 # Primary key of each keyed table; service_usage has none.
 PRIMARY_KEYS: dict[str, str] = {

@@ -20,13 +20,13 @@ def load_table(spark: SparkSession, root: str, name: str, layout: str = DEFAULT_
     pushed into the Parquet scan: the schema fixes types, not the projection.
     """
     if name not in SCHEMAS:
-        raise KeyError(f"unknown table {name!r}; expected one of {', '.join(TABLE_NAMES)}")
+        raise KeyError(f"unknown table {name!r}; expected one of {', '.join(SCHEMAS)}")
     return spark.read.schema(SCHEMAS[name]).parquet(layout.format(root=root, name=name))
 
 
 @dataclass
 class HotelTables:
-    """The seven reservation tables of one extract, read lazily on first use."""
+    """The tables of one extract, read lazily on first use."""
 
     spark: SparkSession
     root: str
@@ -66,7 +66,20 @@ class HotelTables:
     def booking_changes(self) -> DataFrame:
         return self.table("booking_changes")
 
+    @property
+    def room_rates(self) -> DataFrame:
+        return self.table("room_rates")
+
+    @property
+    def cancellation_notes(self) -> DataFrame:
+        return self.table("cancellation_notes")
+
+    @property
+    def loyalty_signups(self) -> DataFrame:
+        return self.table("loyalty_signups")
+
     def all(self) -> dict[str, DataFrame]:
+        """The tables of the reservation system."""
         return {name: self.table(name) for name in TABLE_NAMES}
 
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from staylens.plans.session import RECOMMENDED_CONF
-from staylens.sources.schemas import TABLE_NAMES
+from staylens.sources.schemas import SCHEMAS
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
@@ -45,7 +45,7 @@ def spark():
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 

@@ -1,15 +1,12 @@
-"""Predictive reports: held-out accuracy of the churn model, and the price model against a brute-force fit."""
+"""Held-out accuracy of the churn model, and its features worked out by hand."""
 
 from __future__ import annotations
 
-import calendar
 import datetime as dt
-from collections import defaultdict
 from decimal import Decimal
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from staylens.operators import models
 from staylens.sources.schemas import SCHEMAS
@@ -87,153 +84,3 @@ def test_churn_features_follow_the_cut_off(churn_tables):
     assert f[1]["frequency"] == 3 and f[1]["cancelled"] == 2 and f[1]["monetary"] == 200.0
     assert f[1]["cancel_share"] == pytest.approx(2 / 3)
     assert 5000 not in f and None not in f
-
-
-def _price_rows():
-    """Made-up rooms and stays: prices differ within a type so occupancy can be fitted on price."""
-    rooms = [
-        (1, "Standard", Decimal("80.00"), "ok"),
-        (2, "standard ", Decimal("100.00"), "ok"),
-        (3, "Standard", Decimal("120.00"), "ok"),
-        (4, "Suite", Decimal("300.00"), "ok"),
-        (5, "Suite", Decimal("350.00"), "ok"),
-        (6, None, Decimal("90.00"), "ok"),  # no type: left out
-        (7, "Suite", None, "ok"),  # no price: left out
-    ]
-    stays = [
-        (1, "2024-01-03", "2024-01-20", "Confirmed"),
-        (1, "2024-01-25", "2024-02-05", " confirmed"),
-        (2, "2024-01-10", "2024-01-18", "Confirmed"),
-        (3, "2024-01-15", "2024-01-17", "Confirmed"),
-        (3, "2024-02-01", "2024-02-03", "Cancelled"),
-        (4, "2024-01-01", "2024-01-15", "Confirmed"),
-        (5, "2024-01-05", "2024-01-09", "Confirmed"),
-        (5, "2024-03-01", "2024-03-01", "Confirmed"),  # no nights
-        (6, "2024-02-10", "2024-02-12", "Confirmed"),
-        (7, "2024-03-10", "2024-03-12", "Confirmed"),
-        (2, "2025-01-30", "2025-02-02", "Confirmed"),
-    ]
-    return rooms, stays
-
-
-def _brute_force(rooms, stays):
-    nights = []
-    for room, start, end, status in stays:
-        if status.strip().lower() != "confirmed":
-            continue
-        d, e = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
-        while d < e:
-            nights.append((room, d.year, d.month))
-            d += dt.timedelta(days=1)
-    first, last = min((y, m) for _, y, m in nights), max((y, m) for _, y, m in nights)
-    months = []
-    y, m = first
-    while (y, m) <= last:
-        months.append((y, m))
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    sold = defaultdict(int)
-    for room, y, m in nights:
-        sold[(room, y, m)] += 1
-    obs = defaultdict(list)
-    for room, room_type, price, _ in rooms:
-        if room_type is None or price is None:
-            continue
-        for y, m in months:
-            occupancy = sold[(room, y, m)] / calendar.monthrange(y, m)[1]
-            obs[(room_type.strip().capitalize(), m)].append((float(price), occupancy))
-    out = {}
-    for key, points in obs.items():
-        x = np.array([p for p, _ in points])
-        occ = np.array([o for _, o in points])
-        varied = len(set(x)) > 1
-        slope, intercept = np.polyfit(x, occ, 1) if varied else (0.0, occ.mean())
-        fit = 0.0 if not varied else np.corrcoef(x, occ)[0, 1] ** 2 if occ.std() else 1.0
-        tells = slope < 0 and fit >= 0.1
-        recommended = min(max(-intercept / (2 * slope), x.min()), x.max()) if tells else x.mean()
-        out[key] = dict(
-            slope=slope,
-            recommended=recommended,
-            expected=min(max(intercept + slope * round(recommended, 2), 0.0), 1.0) if tells else occ.mean(),
-            avg_price=x.mean(),
-            occupancy=occ.mean(),
-            revpar=(x * occ).mean(),
-            n=len(points),
-        )
-    return out
-
-
-def _list_price_payments(spark, rooms, stays):
-    """Every stay is paid at its room's list price, in two parts of which one is delivered twice."""
-    price = {r[0]: r[2] or Decimal(0) for r in rooms}
-    rows = []
-    for i, (room, a, b, _) in enumerate(stays, start=1):
-        day = dt.date.fromisoformat(a)
-        half = price[room] * (dt.date.fromisoformat(b) - day).days / 2
-        first, second = ((2 * i + n, i, half, day, None, "cash", ts(a)) for n in (0, 1))
-        rows += [first, second, second]
-    return _frame(spark, "payments", rows)
-
-
-def test_optimal_price_model_matches_brute_force_fit(spark):
-    rooms, stays = _price_rows()
-    room_df = _frame(spark, "rooms", rooms)
-    booking_df = _frame(
-        spark,
-        "bookings",
-        [
-            (i, 1, room, dt.date.fromisoformat(a), dt.date.fromisoformat(b), status, ts("2023-12-01"), None)
-            for i, (room, a, b, status) in enumerate(stays, start=1)
-        ],
-    )
-    got = {(r["room_type"], r["month"]): r for r in models.optimal_price_model(booking_df, room_df, _list_price_payments(spark, rooms, stays)).collect()}
-    expected = _brute_force(rooms, stays)
-    assert set(got) == set(expected)
-    for key, e in expected.items():
-        g = got[key]
-        assert g["observations"] == e["n"]
-        assert g["price_slope"] == pytest.approx(e["slope"], abs=1e-6)
-        assert g["recommended_price"] == pytest.approx(e["recommended"], abs=0.006)
-        assert g["expected_occupancy"] == pytest.approx(e["expected"], abs=1e-4)
-        assert g["current_avg_price"] == pytest.approx(e["avg_price"], abs=0.006)
-        assert g["current_occupancy"] == pytest.approx(e["occupancy"], abs=1e-4)
-        assert g["current_revpar"] == pytest.approx(e["revpar"], abs=0.006)
-    # Standard in January: the cheapest room sold most, so demand falls with price.
-    assert got[("Standard", 1)]["price_slope"] < 0
-
-
-def test_price_observations_count_unsold_months(spark):
-    rooms, stays = _price_rows()
-    room_df = _frame(spark, "rooms", rooms)
-    booking_df = _frame(
-        spark,
-        "bookings",
-        [
-            (i, 1, room, dt.date.fromisoformat(a), dt.date.fromisoformat(b), status, ts("2023-12-01"), None)
-            for i, (room, a, b, status) in enumerate(stays, start=1)
-        ],
-    )
-    occ = models.room_month_occupancy(booking_df, room_df, _list_price_payments(spark, rooms, stays))
-    # Five priced, typed rooms over the 14 months from January 2024 to February 2025.
-    assert occ.count() == 5 * 14
-    assert occ.where(F.col("occupancy") == 0).count() > 0
-
-
-def test_planted_demand_gives_its_best_price(spark):
-    # In April 20, 15 and 10 nights are sold at 100, 150 and 200: revenue 100*20, 150*15, 200*10 peaks at 150.
-    sold = {1: (100, 20), 2: (150, 15), 3: (200, 10)}
-    rooms = _frame(spark, "rooms", [(i, "Suite", Decimal(p), "ok") for i, (p, _) in sold.items()])
-    bookings = _frame(
-        spark,
-        "bookings",
-        [(i, 1, i, dt.date(2024, 4, 1), dt.date(2024, 4, 1 + n), "Confirmed", ts("2024-03-01"), None) for i, (_, n) in sold.items()],
-    )
-
-    def model(part):
-        payments = [(i, i, Decimal(p * n) * part, dt.date(2024, 4, 1), None, "cash", ts("2024-04-01")) for i, (p, n) in sold.items()]
-        return models.optimal_price_model(bookings, rooms, _frame(spark, "payments", payments)).first()
-
-    full, half = model(1), model(Decimal("0.5"))
-    assert (full["recommended_price"], full["price_fit"], full["expected_occupancy"]) == (150.0, 1.0, 0.5)
-    assert full["current_revpar"] == pytest.approx(6250 / 90, abs=0.01)
-    assert (half["recommended_price"], half["current_revpar"]) == (150.0, pytest.approx(3125 / 90, abs=0.01))
-    assert full["expected_revpar"] == 75.0 and half["expected_revpar"] == 37.5

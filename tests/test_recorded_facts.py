@@ -28,10 +28,13 @@ def test_a_planted_cause_of_cancellations_ranks_first(spark):
         spark.createDataFrame(bookings, SCHEMAS["bookings"]),
         spark.createDataFrame([(1, "Suite", None, None)], SCHEMAS["rooms"]),
         spark.createDataFrame(changes, SCHEMAS["booking_changes"]),
+        spark.createDataFrame([(1, 4, " Weather", None), (2, 4, "weather", None), (3, 8, "", None)], SCHEMAS["cancellation_notes"]),
     ).collect()
-    best = max(found, key=lambda r: r["lift"])
-    assert (best["factor"], best["value"], best["cancellation_rate"], best["lift"]) == ("first_channel", "call centre", 100.0, 4.0)
-    assert all(r["lift"] < 2 for r in found if r["factor"] != "first_channel")
+    noted = {r["value"]: (r["bookings"], r["cancelled"], r["lift"]) for r in found if r["factor"] == "noted reason"}
+    assert noted == {"weather": (1, 1, 4.0), None: (39, 9, 36 / 39)}
+    best = max((r for r in found if r["factor"] != "noted reason"), key=lambda r: r["lift"])
+    assert (best["factor"], best["value"], best["cancellation_rate"], best["lift"]) == ("first channel", "call centre", 100.0, 4.0)
+    assert all(r["lift"] < 2 for r in found if r["factor"] not in ("first channel", "noted reason"))
 
 
 def test_a_payment_is_alerted_once_though_its_booking_changes(spark, tmp_path):
