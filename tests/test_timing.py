@@ -108,7 +108,7 @@ def test_unusual_days_match_brute_force(extract):
         first = day
         while day <= last:
             near = [day + 7 * i * DAY for i in range(-8, 9) if i]
-            others = [series[d] for d in near if first <= d <= last]
+            others = [Decimal(series[d]) for d in near if first <= d <= last]
             if others:
                 usual = median(others)
                 spread = median(abs(x - usual) for x in others)
