@@ -14,11 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import anomalies as an
+from staylens.operators import balances as ba
 from staylens.operators import cancellations as ca
+from staylens.operators import clusters as cl
 from staylens.operators import customers as cu
 from staylens.operators import dashboards as da
 from staylens.operators import follow_up as fo
 from staylens.operators import integrity as ig
+from staylens.operators import matching as ma
 from staylens.operators import occupancy as oc
 from staylens.operators import offers as of
 from staylens.operators import pricing as pr
@@ -348,6 +351,16 @@ def time_to_next_booking(spark: SparkSession, root: str) -> DataFrame:
     return ti.time_to_next_booking(_t(spark, root).bookings, AS_OF)
 
 
+def guest_clusters(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return cl.guest_clusters(cl.guest_measures(t.customers, t.bookings, t.payments, t.service_usage))
+
+
+def likely_same_guest(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return publish(ma.likely_same_guest(t.customers, t.loyalty_signups), "likely_same_guest")
+
+
 # RFM
 
 
@@ -480,3 +493,8 @@ def shared_cards(spark: SparkSession, root: str) -> DataFrame:
 def guest_accounts(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return publish(fo.guest_accounts(t.customers, t.bookings), "guest_accounts")
+
+
+def settled_balances(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ba.settled_balances(t.bookings, t.rooms, t.payments, t.room_rates)
