@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from staylens.plans.session import output_dir
 
 END, START = np.uint64(1), np.uint64(2)
 _COUNT = np.uint64(0xFFFF)
+_LONG = 256  # bytes from which words can be made up whose span hashes meet
 _HELD_TOKENS = 3_000_000  # counted together in a task before they are sent
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -58,7 +60,10 @@ def tokens(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     of = np.searchsorted(offsets, starts, "right") - 1
     closing = np.cumsum(np.bincount(of, minlength=len(offsets) - 1) + 1)
     found = np.full(closing[-1], END)
-    found[np.arange(len(starts)) + of] = hash_spans(data, starts, ends) >> np.uint64(8) | np.uint64(4)
+    words = hash_spans(data, starts, ends)
+    for i in np.flatnonzero(ends - starts > _LONG).tolist():
+        words[i] = xxhash.xxh64_intdigest(data[starts[i] : ends[i]].tobytes())
+    found[np.arange(len(starts)) + of] = words >> np.uint64(8) | np.uint64(4)
     return found, closing
 
 
@@ -95,6 +100,8 @@ def _shard(word: np.ndarray, shards: int) -> np.ndarray:
 def _file_system(folder: str) -> tuple[FileSystem, str]:
     if folder.startswith("file:"):
         return LocalFileSystem(), "/" + folder[5:].lstrip("/")
+    if folder.startswith(("s3a://", "s3n://")):  # Hadoop's names for the same store
+        folder = "s3" + folder[3:]
     return FileSystem.from_uri(folder) if "://" in folder else (LocalFileSystem(), folder)
 
 

@@ -11,11 +11,12 @@ together.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +29,13 @@ UNDETERMINED = "und"
 TRAINING_TEXTS = 400  # expected number of sampled texts per language
 ROUNDS = 3
 _WORD_START = "▁"  # how the vocabulary writes the start of a word
-_LONGEST = 32  # characters scored at once; longer words are cut
+_FITTED = 32  # longest words that are fitted whole; longer ones are fitted in parts
+_AT_ONCE = 4096  # characters of a word that are summed over before the next ones are looked up
+_SCALED_AFTER = 32  # characters after which sums are scaled up again, before they get too small
+_CELLS = 400_000
 _RARE = 1e-8
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
+_SPACE = r"(?U)[\s\x1c-\x1f]+"  # where str.split() cuts
 
 
 @dataclass(frozen=True)
@@ -50,6 +55,7 @@ class _Pieces:
 
     def __init__(self, pieces: tuple[str, ...]):
         nodes, self.unknown = {"": 0}, len(pieces)
+        self.longest = max(map(len, pieces), default=1)
         for piece in pieces:
             for i in range(1, len(piece) + 1):
                 nodes.setdefault(piece[:i], len(nodes))
@@ -93,13 +99,49 @@ def _forward(width: int, found: list, n: int, table: np.ndarray) -> np.ndarray:
     return reach
 
 
+def _marked(words: list[str]) -> list[str]:
+    """Words as the vocabulary writes them."""
+    return [(_WORD_START + w).replace("\0", " ") for w in words]
+
+
 def _parts(words: list[str]) -> tuple[list[str], np.ndarray]:
-    """Words with their start marked, cut where they are too long; and which word each part is of."""
-    marked = [(_WORD_START + w).replace("\0", " ") for w in words]
-    parts = [(i, w[k : k + _LONGEST]) for i, w in enumerate(marked) for k in range(0, len(w), _LONGEST)]
+    """Marked words, cut where they are too long to fit whole; and which word each part is of."""
+    parts = [(i, w[k : k + _FITTED]) for i, w in enumerate(_marked(words)) for k in range(0, len(w), _FITTED)]
     return [p for _, p in parts], np.array([i for i, _ in parts], np.int64)
 
 
+def _log_probability(finder: _Pieces, words: list[str], table: np.ndarray) -> np.ndarray:
+    """Log probability of whole words in each language, summed over all ways to cut them into pieces.
+
+    The sums for the next characters depend on the last few only. They go on
+    from block to block and are scaled up on the way, so that words of any
+    length keep their exact sum.
+    """
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    span = min(_AT_ONCE, int(lengths.max()))
+    shape = len(words), table.shape[1]
+    result, scale, reach = np.zeros(shape), np.zeros(shape), np.zeros((finder.longest, *shape))
+    reach[0] = 1
+    for at in range(0, int(lengths.max()), span):
+        _, found = finder.find([w[at : at + span + finder.longest - 1] for w in words])
+        reach, scaled = np.concatenate([reach, np.zeros((span, *shape))]), 0
+        for start, end, row, piece in found:
+            if start >= span:
+                break
+            if start >= scaled + _SCALED_AFTER:
+                ahead = reach[start : start + finder.longest]
+                top = ahead.max(axis=0)
+                top[top == 0] = 1
+                ahead /= top
+                scale += np.log(top)
+                scaled = start
+            reach[end, row] += reach[start, row] * table[piece]
+        ending = np.flatnonzero((lengths > at) & (lengths <= at + span))
+        result[ending] = scale[ending] + np.log(reach[lengths[ending] - at, ending])
+        reach = reach[span:]
+    return result
+
+
 def _fit(pieces: tuple[str, ...], words: list[str], counts: np.ndarray) -> np.ndarray:
     finder, table = _Pieces(pieces), np.full((len(pieces) + 1, counts.shape[1]), 1 / len(pieces))
     parts, owner = _parts(words)
@@ -144,7 +186,7 @@ def train(labelled: DataFrame, pieces: tuple[str, ...], texts: int = TRAINING_TE
         return LanguageModel(pieces, (), b"")
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, texts / n)])
     chosen = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
-    words = labelled.where(chosen).select("lang", F.explode(F.split("text", r"\s+")).alias("word")).where("word != ''")
+    words = labelled.where(chosen).select("lang", F.explode(F.split("text", _SPACE)).alias("word")).where("word != ''")
     index: dict[str, int] = {}
     rows = [(index.setdefault(r.word, len(index)), languages.index(r.lang), r["count"]) for r in words.groupBy("lang", "word").count().collect()]
     counts = np.zeros((len(index), len(languages)))
@@ -159,15 +201,13 @@ def _word_scores(model: LanguageModel) -> SegmentMemory:
     finder, table = _Pieces(model.pieces), model.probabilities()
 
     def solve(words: list[str]) -> list[bytes]:
-        parts, owner = _parts(words)
-        score = np.zeros((len(words), table.shape[1]))
-        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        words, score = _marked(words), np.zeros((len(words), table.shape[1]))
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
         order = np.argsort(lengths, kind="stable")
-        for at in range(0, len(order), 10_000):
-            rows = order[at : at + 10_000]
-            width, found = finder.find([parts[i] for i in rows])
-            reach = _forward(width, found, len(rows), table)[lengths[rows], np.arange(len(rows))]
-            np.add.at(score, owner[rows], np.log(reach))
+        cells = np.cumsum(np.minimum(lengths[order], _AT_ONCE) + finder.longest)
+        for rows in np.split(order, np.flatnonzero(np.diff(cells // _CELLS)) + 1):
+            if len(rows):
+                score[rows] = _log_probability(finder, [words[i] for i in rows], table)
         raw, size = score.astype(np.float32).tobytes(), 4 * table.shape[1]
         return [raw[i : i + size] for i in range(0, len(raw), size)]
 
@@ -210,20 +250,23 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_missing_ids(documents(docs).mapInArrow(tasks, "doc_id long, lang_pred string, score double"))
 
 
-def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text has a language.
+def in_languages(docs: DataFrame, model: LanguageModel, languages: Iterable[str] | None = None, least: float = 0.0) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text is in one of ``languages`` with a score of at least ``least``.
 
-    A model that knows no language cannot tell which, so it rejects only texts
-    without a letter.
+    By default any language that the model knows will do. A model that knows no
+    language cannot tell which, so it rejects only texts without a letter.
     """
+    wanted = None if languages is None else frozenset(languages)
 
-    def has_language(part) -> list[bool]:
+    def chosen(part) -> list[bool]:
         if not model.languages:
             return [_LETTER.search(t.decode()) is not None for t in part.texts()]
-        return [name != UNDETERMINED for name in _judge(part, model)[0]]
+        return [
+            name != UNDETERMINED and score >= least and (wanted is None or name in wanted) for name, score in zip(*_judge(part, model))
+        ]
 
     def tasks(batches):
         for part in text_slices(batches):
-            yield part.rows.filter(pa.array(has_language(part)))
+            yield part.rows.filter(pa.array(chosen(part)))
 
     return docs.mapInArrow(tasks, docs.schema)

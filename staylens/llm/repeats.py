@@ -34,6 +34,7 @@ from staylens.plans.session import reliable_checkpoint
 
 GRAM = 20
 _HELD_RUNS = 1_000_000
+_BUCKET_BYTES = 64 << 20  # of text that one task reads together
 _SORTED_WINDOWS = 1 << 19  # sorted at once, or as many as share a first digit
 _U = np.uint64
 _RUN = (np.uint32, np.uint64, np.int64, np.uint32, np.uint32)  # first digit, second digit, document, start, windows
@@ -153,6 +154,12 @@ def _by_bucket(docs: DataFrame, name: str, buckets: int) -> DataFrame:
     return docs.withColumn(name, F.pmod(F.xxhash64(ids), F.lit(buckets)).cast("int"))
 
 
+def _bucket_count(docs: DataFrame) -> int:
+    """Enough buckets for the corpus that the texts of one fit into a task; two for each shuffle partition at least."""
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // _BUCKET_BYTES + 1)
+
+
 def _found_spans(docs: DataFrame, threshold: int, buckets: int) -> DataFrame:
     """The repeated spans of each bucket's documents as squeezed columns."""
     shards, docs = buckets, documents(docs)
@@ -286,7 +293,7 @@ def repeated_passages(docs: DataFrame, threshold: int = 50) -> DataFrame:
     empty; repeats within one document stay. Copies of a row get equal results;
     different texts that share an id stay whole.
     """
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = _bucket_count(docs)
     spans = _found_spans(docs, threshold, buckets)
 
     def cut(own: pa.Table, found: pa.Table) -> pa.Table:
@@ -313,7 +320,7 @@ def without_repeats(docs: DataFrame, threshold: int = 100) -> DataFrame:
     Only whole characters are removed. Documents of which nothing but white
     space is left are dropped.
     """
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = _bucket_count(docs)
     spans, names, bucket = _found_spans(docs, threshold, buckets), docs.columns, free_name(docs, "_bucket")
 
     def cut(own: pa.Table, found: pa.Table) -> pa.Table:

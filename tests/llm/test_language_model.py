@@ -89,3 +89,12 @@ def test_empty_tables(spark):
     model = language_model.train(none)
     assert model.train_tokens == 0 and language_model.score(none, model).count() == 0
     assert all(r.score == 0 and r.n_known == 0 for r in language_model.score(documents(spark, ["a b", None]), model).collect())
+
+
+def test_long_words_made_to_share_a_hash_have_their_own_counts(spark):
+    # Thue-Morse words: swapping their letters keeps every polynomial hash modulo 2**64.
+    turn = [bin(i).count("1") % 2 for i in range(2048)]
+    one, other = ("".join("ab"[x ^ swap] for x in turn) for swap in (0, 1))
+    model = language_model.train(documents(spark, [one, one, one, "else"]))
+    known = [r.n_known for r in language_model.score(documents(spark, [one, other]), model).orderBy("doc_id").collect()]
+    assert known == [2, 1]

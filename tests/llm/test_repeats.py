@@ -74,3 +74,11 @@ def test_empty_tables(spark):
     assert repeats.repeated_passages(documents(spark, [])).count() == 0
     assert repeats.without_repeats(documents(spark, [])).count() == 0
     assert repeats.repeated_passages(documents(spark, ["", None, "short"])).count() == 3
+
+
+def test_more_text_makes_more_buckets_and_the_same_result(spark, texts, monkeypatch):
+    docs = documents(spark, texts)
+    few, expected = repeats._bucket_count(docs), sorted(map(repr, repeats.repeated_passages(docs).collect()))
+    monkeypatch.setattr(repeats, "_BUCKET_BYTES", 1000)
+    assert repeats._bucket_count(docs) > 4 * few
+    assert sorted(map(repr, repeats.repeated_passages(docs).collect())) == expected

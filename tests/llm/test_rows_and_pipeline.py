@@ -95,3 +95,11 @@ def test_pipeline_keeps_documents_without_any_labels(spark, tmp_path):
     rows = [(i, t, None, None, len(t or "")) for i, t in enumerate(texts)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {0, 1}
+
+
+def test_pipeline_drops_unwanted_languages(spark, monkeypatch):
+    docs = spark.read.parquet(data_path("sf0.01") + "/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "LANGUAGES", ("en", "fr"))
+    kept = [r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()]
+    wanted = docs.where("lang IN ('en', 'fr')").count()
+    assert sum(x in ("en", "fr") for x in kept) >= 0.97 * wanted and len(kept) <= 1.03 * wanted < docs.count()
