@@ -21,16 +21,18 @@ from staylens.llm import exact_duplicates, languages, near_duplicates, packing,
 from staylens.llm.queries import SEQUENCE_TOKENS, documents, tokenizer_file
 from staylens.plans.session import build_session, output_dir
 
+LANGUAGES: tuple[str, ...] | None = None  # those to keep; None for all that documents are labelled with
+LEAST_LANGUAGE_SCORE = 0.5
 REPEATED_BYTES = 100
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; a text without a letter has none.
+    """Documents in one of ``LANGUAGES``, as far as the text tells; a text without a letter has no language.
 
     If no document is labelled, all texts with a letter stay.
     """
     model = languages.train(docs, languages.vocabulary_pieces(tokenizer_file("piece_bpe_32k.model")))
-    return languages.in_known_language(docs, model)
+    return languages.in_languages(docs, model, LANGUAGES, LEAST_LANGUAGE_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
