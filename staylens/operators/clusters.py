@@ -21,7 +21,7 @@ from staylens.plans.session import reliable_checkpoint
 
 SAMPLE = 20_000  # guests that the starting centres are fitted on
 HALVES = 10  # random halves that the groups are looked for in again
-_RUNS, _ROUNDS = 20, 300
+_RUNS, _HALF_RUNS, _ROUNDS = 20, 4, 300
 _PLACES = [f"place{i}" for i in range(5)]
 
 
@@ -62,10 +62,10 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nd
     return nearest, distances[nearest, np.arange(len(points))]
 
 
-def _fit(points: np.ndarray, k: int, seed: int) -> np.ndarray:
+def _fit(points: np.ndarray, k: int, seed: int, runs: int = _RUNS) -> np.ndarray:
     """Centres of the best of several k-means runs on these points; fewer than ``k`` if fewer points differ."""
     draw, best, least = np.random.default_rng(seed), points[:1], np.inf
-    for _ in range(_RUNS):
+    for _ in range(runs):
         centres = points[draw.integers(len(points))][None]
         while len(centres) < k and (far := _nearest(points, centres)[1]).any():
             centres = np.vstack([centres, points[draw.choice(len(points), p=far / far.sum())]])
@@ -124,7 +124,7 @@ def _settle(places: DataFrame, centres: np.ndarray, of: int, k: int) -> tuple[np
 def _stability(places: DataFrame, sample: pa.Table, centres: np.ndarray, of: int, k: int) -> np.ndarray:
     """How much of each group random halves of the guests show again: the mean overlap with the likest group of a half."""
     points, bits = _points(sample) / of, np.asarray(sample["bits"])
-    halves = [(h, _fit(own, k, h)) for h in range(HALVES) if len(own := points[(bits >> h) & 1 == 1])]
+    halves = [(h, _fit(own, k, h, _HALF_RUNS)) for h in range(HALVES) if len(own := points[(bits >> h) & 1 == 1])]
 
     def tasks(batches):
         for batch in batches:
