@@ -26,6 +26,7 @@ from staylens.operators import occupancy as oc
 from staylens.operators import offers as of
 from staylens.operators import pricing as pr
 from staylens.operators import rates as ra
+from staylens.operators import refunds as rf
 from staylens.operators import revenue as rv
 from staylens.operators import rfm
 from staylens.operators import status as st
@@ -498,3 +499,13 @@ def guest_accounts(spark: SparkSession, root: str) -> DataFrame:
 def settled_balances(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return ba.settled_balances(t.bookings, t.rooms, t.payments, t.room_rates)
+
+
+def refund_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return publish(rf.refund_audit(t.payments, t.refunds), "refund_audit")
+
+
+def revenue_by_payment_month(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rf.revenue_by_payment_month(t.payments, t.refunds)

@@ -95,6 +95,12 @@ SCHEMAS: dict[str, StructType] = {
         ("reason", StringType()),
         ("noted_at", TimestampType()),
     ),
+    "refunds": _schema(
+        ("refund_id", LongType()),
+        ("payment_id", LongType()),
+        ("reverses_payment_id", LongType()),
+        ("requested_at", TimestampType()),
+    ),
     "loyalty_signups": _schema(
         ("signup_id", LongType()),
         ("full_name", StringType()),

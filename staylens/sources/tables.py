@@ -74,6 +74,10 @@ class HotelTables:
     def cancellation_notes(self) -> DataFrame:
         return self.table("cancellation_notes")
 
+    @property
+    def refunds(self) -> DataFrame:
+        return self.table("refunds")
+
     @property
     def loyalty_signups(self) -> DataFrame:
         return self.table("loyalty_signups")
