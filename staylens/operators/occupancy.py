@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions import cents, rounded_mean_cents, rounded_quotient, rounded_share, season
+from staylens.functions.dates import SEASONS
 from staylens.operators.common import confirmed, one_row, room_types
 
 
@@ -213,28 +214,22 @@ def seasonal_occupancy(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
 
     The period runs from the first to the last booked night. Every room type
     of rooms gets a row for every season with days in the period, with 0
-    where it sold no night. The calendar is generated from the period's two
-    end dates, so it grows with the span of dates, not with the bookings.
+    where it sold no night. One pass over bookings gives both the nights and the
+    period: a row per season and room type, which are then put into a single row.
     """
-    per_day = _nights_by_type(bookings, rooms, ["curr_check_in"])
-    by_season = per_day.groupBy(season("curr_check_in").alias("season"), "room_type").agg(
-        F.sum("nights").alias("room_nights")
+    sold = _nights_by_type(bookings, rooms, ["curr_check_in"]).groupBy(season("curr_check_in").alias("season"), "room_type").agg(
+        F.sum("nights").alias("nights"), F.min("curr_check_in").alias("first"), F.max("curr_check_in").alias("last")
     )
-    span = per_day.agg(F.min("curr_check_in").alias("first"), F.max("curr_check_in").alias("last"))
-    days = (
-        span.where(F.col("first").isNotNull())
-        .select(F.explode(F.sequence("first", "last")).alias("day"))
-        .groupBy(season("day").alias("season"))
-        .agg(F.count(F.lit(1)).alias("days"))
+    summary = sold.agg(
+        F.sequence(F.min("first"), F.max("last")).alias("period"), F.collect_list(F.struct("season", "room_type", "nights")).alias("sold")
     )
-    grid = days.crossJoin(capacity_by_type(rooms))
-    return grid.join(by_season, ["season", "room_type"], "left").select(
-        "season",
-        "room_type",
-        F.coalesce(F.col("room_nights"), F.lit(0)).cast("bigint").alias("room_nights"),
-        rounded_share(F.coalesce(F.col("room_nights"), F.lit(0)), F.col("capacity") * F.col("days")).alias(
-            "occupancy_rate"
-        ),
+    grid = capacity_by_type(rooms).crossJoin(one_row(summary)).select("*", F.explode(F.array(*map(F.lit, SEASONS))).alias("season"))
+    days = F.size(F.filter("period", lambda day: season(day) == F.col("season")))
+    own = F.filter("sold", lambda s: (s["season"] == F.col("season")) & (s["room_type"] == F.col("room_type")))
+    nights = F.coalesce(F.get(own, F.lit(0))["nights"], F.lit(0))
+    return grid.select("season", "room_type", "capacity", days.alias("days"), nights.alias("room_nights")).where("days > 0").select(
+        "season", "room_type", F.col("room_nights").cast("bigint").alias("room_nights"),
+        rounded_share("room_nights", F.col("capacity") * F.col("days")).alias("occupancy_rate"),
     )
 
 

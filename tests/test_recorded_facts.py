@@ -37,6 +37,26 @@ def test_a_planted_cause_of_cancellations_ranks_first(spark):
     assert all(r["lift"] < 2 for r in found if r["factor"] not in ("first channel", "noted reason"))
 
 
+def test_noted_reasons_worked_out_by_hand(spark):
+    """Three cancelled bookings have a reason: all a price, one of the two without a request also the weather."""
+    stay = (dt.date(2024, 5, 1), dt.date(2024, 5, 3))
+    bookings = [(i, i, 1, *stay, "Confirmed" if i == 5 else "Canceled", _ts("2024-04-30"), "late, please" if i == 1 else " \n") for i in range(1, 6)]
+    notes = [(1, 1, "Price"), (2, 2, " price"), (3, 2, "price"), (4, 3, "PRICE"), (5, 3, "weather"), (6, 4, ""), (7, 5, "weather"), (8, 99, "price")]
+    found = cancellations.noted_cancellation_reasons(
+        spark.createDataFrame(bookings, SCHEMAS["bookings"]),
+        spark.createDataFrame([(1, None, None, None)], SCHEMAS["rooms"]),
+        spark.createDataFrame([], SCHEMAS["booking_changes"]),
+        spark.createDataFrame([(*n, None) for n in notes], SCHEMAS["cancellation_notes"]),
+        min_support=30,
+    ).collect()
+    got = {(r.reason, r.traits): (r.bookings, round(r.support), round(r.confidence), round(r.lift, 6)) for r in found}
+    everyone, without = "lead time=0-6; stay length=2; season=Spring", "special request=no"
+    assert got["price", ""] == got["price", everyone] == (3, 100, 100, 1) and got["weather", ""] == (1, 33, 33, 1)
+    assert got["price", without] == got["price", f"{everyone}; {without}"] == (2, 67, 100, 1)
+    assert got["weather", without] == (1, 33, 50, 1.5) and got["price", "special request=yes"] == (1, 33, 100, 1)
+    assert len(found) == len(got) == 8 * 5
+
+
 def test_a_payment_is_alerted_once_though_its_booking_changes(spark, tmp_path):
     columns = "booking_id long, payment_id long, check_in date, payment_date date, status string"
     row = (1, 10, dt.date(2024, 1, 1), dt.date(2024, 1, 5))
