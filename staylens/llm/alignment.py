@@ -150,7 +150,7 @@ def _align(codes: np.ndarray, offsets: np.ndarray, known: _Segments) -> tuple[li
     text's index and its pair of ids.
     """
     sides = []
-    for side, name in ((known.a, "a"), (known.b, "b")):
+    for side in (known.a, known.b):
         taken = side.lists().take(pa.array(codes))
         sides.append(pa.LargeListArray.from_arrays(taken.offsets.take(pa.array(offsets)), taken.values))
     tables = [_by_end(t, side, name) for t, side, name in zip(sides, (known.a, known.b), "ab")]
