@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from staylens.functions import CANCELLED, status_code, utc_date
 
-CHANGE_LOG_COLUMNS = ["change_id", "booking_id", "status", "changed_at"]
-
 
 def valid_changes(booking_changes: DataFrame) -> DataFrame:
     """Changes with a recognized status, in the change-log layout."""
@@ -48,8 +46,8 @@ def latest_changes(change_log: DataFrame) -> DataFrame:
     )
 
 
-def current_status(bookings: DataFrame, change_log: DataFrame) -> DataFrame:
-    """Each booking's current status, when it was set and how many distinct changes it had.
+def merged_status(own: DataFrame, change_log: DataFrame) -> DataFrame:
+    """``own_status`` of each booking beside its current status, when it was set and how many distinct changes it had.
 
     ``change_log`` holds valid changes (``valid_changes`` layout) and may
     contain the same change more than once. Duplicates are removed by
@@ -58,23 +56,25 @@ def current_status(bookings: DataFrame, change_log: DataFrame) -> DataFrame:
     booking with a huge number of changes is not gathered in one place.
     Changes of unknown bookings fall away in the final join from bookings,
     after the reduction, so the feed is never joined row by row.
-    Bookings without a change keep their own normalized status.
+    Bookings without a change keep their own status.
     """
-    return (
-        bookings.select("booking_id", status_code("status").alias("own_status"))
-        .join(latest_changes(change_log), "booking_id", "left")
-        .select(
-            "booking_id",
-            F.coalesce(F.col("last.status"), F.col("own_status")).alias("status"),
-            F.col("last.changed_at").alias("status_changed_at"),
-            F.coalesce(F.col("change_count"), F.lit(0)).cast("bigint").alias("change_count"),
-        )
+    return own.join(latest_changes(change_log), "booking_id", "left").select(
+        "booking_id",
+        "own_status",
+        F.coalesce(F.col("last.status"), F.col("own_status")).alias("status"),
+        F.col("last.changed_at").alias("status_changed_at"),
+        F.coalesce(F.col("change_count"), F.lit(0)).cast("bigint").alias("change_count"),
     )
 
 
+def own_status(bookings: DataFrame) -> DataFrame:
+    """``booking_id`` and ``own_status``, the normalized status that the booking itself carries."""
+    return bookings.select("booking_id", status_code("status").alias("own_status"))
+
+
 def booking_status_merge(bookings: DataFrame, booking_changes: DataFrame) -> DataFrame:
     """The bookings table with every valid change of the feed applied."""
-    return current_status(bookings, valid_changes(booking_changes))
+    return merged_status(own_status(bookings), valid_changes(booking_changes)).drop("own_status")
 
 
 def payments_after_cancellation_dated(

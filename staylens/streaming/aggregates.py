@@ -3,10 +3,11 @@
 Bookings may arrive for stays far in the past or future, so no day or month
 is ever final and no watermark can close one. The running counts are kept
 in Spark's state store (one entry per day and room type, or per month,
-which the calendar bounds) and every micro-batch's updated counts are
-appended, tagged with the batch id, to an append-only store. Readers take
-each key's row from the latest batch; a replayed batch writes identical rows
-under the same id, so it never double counts.
+which the calendar bounds). Every micro-batch writes the whole small table of
+counts anew with its updated counts in place of the old ones, so reading costs
+the same after any number of batches. Updates are totals, not increments: a
+replayed batch writes the same table again and never double counts. Earlier
+tables stay in storage until its operator deletes them.
 """
 
 from __future__ import annotations
@@ -17,24 +18,28 @@ from pyspark.sql import functions as F
 from staylens.functions import CONFIRMED, is_status, month_label, rounded_share, utc_date
 from staylens.operators.occupancy import capacity_by_type
 from staylens.operators.common import room_types
-from staylens.plans.sinks import path_exists
+from staylens.plans.sinks import latest_run, new_run_id
 from staylens.streaming.sources import read_stream, run_until_caught_up
 
+_NIGHTS = "curr_check_in date, room_type string, booked_rooms long"
+_MONTHS = "month_start date, total_count long"
 
-def _append_updates(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").format("parquet").save(path)
 
-    return write
+def _read_counts(spark: SparkSession, store: str, schema: str) -> DataFrame:
+    """The newest table of counts; no rows if no batch has been written yet."""
+    newest = latest_run(spark, store)
+    return spark.read.schema(schema).parquet(newest) if newest else spark.createDataFrame([], schema)
 
 
-def _latest(spark: SparkSession, path: str, schema: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest counts of each key; none if no batch has been written yet."""
-    schema = f"{schema}, _batch long"
-    updates = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
-    return updates.groupBy(*keys).agg(
-        *[F.max_by(v, "_batch").alias(v) for v in values]
-    )
+def _replace_counts(store: str, schema: str, keys: list[str]):
+    """foreachBatch body: write the table of counts anew with the batch's keys replaced."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kept = _read_counts(batch.sparkSession, store, schema)
+        same = [kept[k].eqNullSafe(batch[k]) for k in keys]
+        kept.join(batch, same, "left_anti").unionByName(batch).coalesce(1).write.parquet(f"{store}/{new_run_id()}")
+
+    return write
 
 
 def start_daily_occupancy_stream(
@@ -55,13 +60,13 @@ def start_daily_occupancy_stream(
         .groupBy("curr_check_in", "room_type")
         .agg(F.count(F.lit(1)).alias("booked_rooms"))
     )
-    writer = nights.writeStream.outputMode("update").foreachBatch(_append_updates(f"{store}/updates"))
+    writer = nights.writeStream.outputMode("update").foreachBatch(_replace_counts(store, _NIGHTS, ["curr_check_in", "room_type"]))
     return run_until_caught_up(writer, checkpoint)
 
 
 def read_daily_occupancy(spark: SparkSession, store: str, rooms: DataFrame) -> DataFrame:
     """The daily occupancy table as of the last consumed batch."""
-    counts = _latest(spark, f"{store}/updates", "curr_check_in date, room_type string, booked_rooms long", ["curr_check_in", "room_type"], ["booked_rooms"])
+    counts = _read_counts(spark, store, _NIGHTS)
     return counts.join(capacity_by_type(rooms), "room_type").select(
         "curr_check_in",
         "room_type",
@@ -78,13 +83,13 @@ def start_monthly_trend_stream(
     months = bookings.groupBy(F.trunc(utc_date("created_at"), "month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("total_count")
     )
-    writer = months.writeStream.outputMode("update").foreachBatch(_append_updates(f"{store}/updates"))
+    writer = months.writeStream.outputMode("update").foreachBatch(_replace_counts(store, _MONTHS, ["month_start"]))
     return run_until_caught_up(writer, checkpoint)
 
 
 def read_monthly_trend(spark: SparkSession, store: str) -> DataFrame:
     """Bookings per creation month with the truncated mean over all months."""
-    months = _latest(spark, f"{store}/updates", "month_start date, total_count long", ["month_start"], ["total_count"])
+    months = _read_counts(spark, store, _MONTHS)
     everything = Window.partitionBy()
     return months.orderBy("month_start").select(
         month_label("month_start").alias("created_at"),
