@@ -2,12 +2,13 @@
 
 Equal fingerprints are one point. A tree of vantage points, made from a
 bounded sample, splits the space of fingerprints into shards: at each node
-points within a distance of the vantage point go one way, the others the
-other way. By the triangle inequality a point within ``distance`` of the
-boundary can have neighbours on both sides, so it is also sent, as a query,
-to the shards across. Each shard goes on splitting in the same way in memory
-until few enough points are left to compare all. Every pair within the
-distance is therefore met, and no other shards are searched.
+points within a radius of the vantage point go one way, the others the other
+way. By the triangle inequality a point can have neighbours across only if it
+lies within ``distance`` of that border. Shards overlap there: outer points so
+near the border also go inside. One side is enough, since a pair across the
+border has one outer point, which then meets the inner one. Each shard goes on
+splitting in memory until few enough points are left to compare all. Every
+pair within the distance is therefore met, and no other shards are searched.
 
 A shard reports which of its points hang together, not all their pairs, so a
 large group of near copies costs a row per member.
@@ -32,6 +33,7 @@ from staylens.plans.session import reliable_checkpoint
 SEED = 42
 SHARD_POINTS = 100_000
 SAMPLE_PER_SHARD = 64
+LARGEST_SAMPLE = 1 << 20
 _AT_ONCE = 1 << 19
 
 
@@ -69,37 +71,38 @@ def _distances(points: np.ndarray, vantage) -> np.ndarray:
     return np.bitwise_count(points ^ vantage)
 
 
-def _top_tree(sample: np.ndarray, depth: int) -> list[tuple[int, int]]:
-    """(vantage point, radius) of each inner node, in heap order."""
+def _top_tree(sample: np.ndarray, depth: int, distance: int) -> list[tuple[int, int]]:
+    """(vantage point, radius) of each inner node, in heap order, with radii that leave both sides small."""
     nodes, groups = [], [sample]
     for _ in range(2**depth - 1):
         own = groups.pop(0)
         vantage = own[0] if len(own) else np.uint64(0)
-        away = _distances(own, vantage)
-        radius = int(np.median(away)) if len(own) > 1 else 32
+        away = _distances(own, vantage).astype(np.int64)
+        within = np.cumsum(np.bincount(away, minlength=65))
+        inner, outer = within[np.minimum(np.arange(65) + distance, 64)], len(own) - within
+        radius = int(np.argmin(inner**2 + outer**2)) if len(own) > 1 else 31
         nodes.append((int(vantage), radius))
-        groups += [own[away <= radius], own[away > radius]]
+        groups += [own[away <= radius + distance], own[away > radius]]
     return nodes
 
 
 def _route(points: np.ndarray, tree: list[tuple[int, int]], distance: int):
-    """(shard, indexes, home) with every shard that a point belongs to or can have neighbours in."""
-    todo = [(0, np.arange(len(points)), np.ones(len(points), bool))]
+    """(shard, indexes of its points); any two points within ``distance`` share a shard."""
+    todo = [(0, np.arange(len(points)))]
     while todo:
-        node, own, home = todo.pop()
+        node, own = todo.pop()
         if node >= len(tree):
             if len(own):
-                yield node - len(tree), own, home
+                yield node - len(tree), own
             continue
         vantage, radius = tree[node]
         away = _distances(points[own], np.uint64(vantage)).astype(np.int64)
-        near, far = away <= radius + distance, away > radius - distance
-        todo.append((2 * node + 1, own[near], home[near] & (away[near] <= radius)))
-        todo.append((2 * node + 2, own[far], home[far] & (away[far] > radius)))
+        todo.append((2 * node + 1, own[away <= radius + distance]))
+        todo.append((2 * node + 2, own[away > radius]))
 
 
-def link_groups(points: np.ndarray, home: np.ndarray, distance: int) -> np.ndarray:
-    """For each point the first one that it hangs together with, by pairs of which one is at home here."""
+def link_groups(points: np.ndarray, distance: int) -> np.ndarray:
+    """For each point the first one that it hangs together with."""
     a, b, held = [], [], 0
     label = np.arange(len(points))
 
@@ -108,7 +111,7 @@ def link_groups(points: np.ndarray, home: np.ndarray, distance: int) -> np.ndarr
         label = local_components(len(points), np.concatenate([np.arange(len(points)), *a]), np.concatenate([label, *b]))
         a, b, held = [], [], 0
 
-    todo = [(np.flatnonzero(home), np.arange(len(points)))]
+    todo = [(np.arange(len(points)), np.arange(len(points)))]
     while todo:
         stored, asked = todo.pop()
         if not len(stored) or not len(asked):
@@ -143,25 +146,26 @@ def _links(points: DataFrame, distance: int) -> DataFrame:
     count = points.count()
     parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     depth = math.ceil(math.log2(max(1, parts, count / SHARD_POINTS))) if count > 2000 else 0
-    sample = points.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_PER_SHARD * 2**depth).collect()
-    tree = _top_tree(np.array([r[0] for r in sample], np.int64).view(np.uint64), depth)
+    size = min(SAMPLE_PER_SHARD * 2**depth, LARGEST_SAMPLE)
+    sample = points.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(size).collect()
+    tree = _top_tree(np.array([r[0] for r in sample], np.int64).view(np.uint64), depth, distance)
 
     def send(batches):
         for batch in batches:
             ids, prints = (batch.column(batch.schema.get_field_index(c)).to_numpy() for c in ("id", "fingerprint"))
-            for shard, own, home in _route(prints.view(np.uint64), tree, distance):
+            for shard, own in _route(prints.view(np.uint64), tree, distance):
                 yield pa.record_batch(
-                    [pa.array(np.full(len(own), shard, np.int32)), pa.array(ids[own]), pa.array(prints[own]), pa.array(home)],
-                    ["shard", "id", "fingerprint", "home"],
+                    [pa.array(np.full(len(own), shard, np.int32)), pa.array(ids[own]), pa.array(prints[own])],
+                    ["shard", "id", "fingerprint"],
                 )
 
     def search(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
-        first = link_groups(table["fingerprint"].to_numpy().view(np.uint64), table["home"].to_numpy(), distance)
+        first = link_groups(table["fingerprint"].to_numpy().view(np.uint64), distance)
         linked = np.flatnonzero(first != np.arange(len(ids)))
         return pa.table({"a": ids[linked], "b": ids[first[linked]]})
 
-    sent = points.mapInArrow(send, "shard int, id long, fingerprint long, home boolean")
+    sent = points.mapInArrow(send, "shard int, id long, fingerprint long")
     return sent.groupBy("shard").applyInArrow(search, "a long, b long")
 
 

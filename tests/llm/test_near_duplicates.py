@@ -72,3 +72,10 @@ def test_all_pairs_are_met_across_shards(spark, spread, monkeypatch):
     unsigned = points.view(np.uint64)
     pairs = [(i, int(j)) for i in range(len(points)) for j in np.flatnonzero(np.bitwise_count(unsigned ^ unsigned[i]) <= 2) if j > i]
     assert {i: found.get(i, i) for i in range(len(points))} == brute_components(range(len(points)), pairs)
+
+
+def test_shards_of_random_fingerprints_stay_small_and_overlap_little():
+    """No two of these points hang together, the hardest case for a tree: all lie about as far from any vantage point."""
+    points = np.random.default_rng(1).integers(0, 2**63, 60_000, dtype=np.uint64)
+    sizes = [len(own) for _, own in near_duplicates._route(points, near_duplicates._top_tree(points[:16_384], 8, 2), 2)]
+    assert sum(sizes) < 7 * len(points) and max(sizes) < 0.06 * len(points)
