@@ -437,6 +437,13 @@ def churn_model(spark: SparkSession, root: str) -> DataFrame:
     return models.churn_model(t.customers, t.bookings, t.payments, AS_OF)
 
 
+def cancellation_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from staylens.operators import cancellation_forecast as cf
+
+    t = _t(spark, root)
+    return cf.cancellation_forecast(t.bookings, t.booking_changes, t.payments)
+
+
 # Tables for BI tools and offers
 
 
