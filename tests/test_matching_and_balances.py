@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import re
 from collections import defaultdict
 from decimal import Decimal
@@ -54,6 +55,40 @@ def test_case_and_padding_change_nothing(spark):
     assert got[10, 1] == 1 and 0.6 <= got[11, 1] < 1 and set(got) == {(10, 1), (11, 1)}
 
 
+def _people(rng, n, letters, lengths):
+    """Rows of accounts whose names and emails are made up from ``letters``."""
+    words = [["".join(rng.choices(letters, k=rng.choice(lengths))) for _ in range(2)] for _ in range(n)]
+    return [(i, name, email, None, None, None) for i, (name, email) in enumerate(words)]
+
+
+@pytest.mark.parametrize("min_likeness", [0.3, 0.6, 0.9])
+def test_short_and_equal_texts_miss_no_pair(spark, min_likeness):
+    rng = random.Random(5)
+    accounts, signups = _people(rng, 150, "ab", range(1, 12)), _people(rng, 150, "ab", range(1, 12))
+    expected = []
+    for s in signups:
+        for a in accounts:
+            x, y = _pieces(*s[1:3]), _pieces(*a[1:3])
+            if len(x & y) / len(x | y) >= min_likeness:
+                expected.append((s[0], a[0], len(x & y) / len(x | y)))
+    customers = spark.createDataFrame(accounts, SCHEMAS["customers"])
+    loyalty_signups = spark.createDataFrame([s[:5] for s in signups], SCHEMAS["loyalty_signups"])
+    assert expected
+    same_rows([tuple(r) for r in matching.likely_same_guest(customers, loyalty_signups, min_likeness).collect()], expected)
+
+
+def test_one_piece_in_common_brings_nobody_together(spark):
+    rng = random.Random(6)
+    rows = [(i, f"{name} {email}") for i, name, email, *_ in _people(rng, 3000, "abcdefgh", [12])]
+    typed, known = (spark.createDataFrame(half, "id long, text string") for half in (rows[:1500], rows[1500:]))
+    common = matching._common_pieces(typed.unionByName(known))
+    sides = [matching._rare_pairs(texts, common, 0.6) for texts in (typed, known)]
+    met = sides[0].join(sides[1], "pair").count()
+    # Nearly all of the 2,250,000 pairs would be compared if one of their rarer pieces were enough.
+    one_piece = {i: {t[j : j + 3] for j in range(len(t) - 2)} for i, t in rows}
+    assert met < sum(len(one_piece[a] & one_piece[b]) for a in range(1500) for b in range(1500, 3000)) / 10
+
+
 def _settled(debts, credits):
     """Pay debts (id, amount) from credits (id, amount), both in order."""
     out, debts, credits = [], [list(d) for d in debts], [list(c) for c in credits]
