@@ -32,12 +32,18 @@ def _read_counts(spark: SparkSession, store: str, schema: str) -> DataFrame:
 
 
 def _replace_counts(store: str, schema: str, keys: list[str]):
-    """foreachBatch body: write the table of counts anew with the batch's keys replaced."""
+    """foreachBatch body: write the table of counts anew with the batch's keys replaced.
+
+    The small result is moved to one task only after all tasks have updated
+    their share of it, so that no task needs the memory of all others.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        (count,) = set(batch.columns) - set(keys)
         kept = _read_counts(batch.sparkSession, store, schema)
-        same = [kept[k].eqNullSafe(batch[k]) for k in keys]
-        kept.join(batch, same, "left_anti").unionByName(batch).coalesce(1).write.parquet(f"{store}/{new_run_id()}")
+        both = kept.withColumn("new", F.lit(0)).unionByName(batch.withColumn("new", F.lit(1)))
+        counts = both.groupBy(*keys).agg(F.max_by(count, "new").alias(count))
+        counts.repartition(1).write.parquet(f"{store}/{new_run_id()}")
 
     return write
 
