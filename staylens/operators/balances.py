settled_balances: shuffle each guest's amounts once for each step

Symptom: settled_balances wrote 396 MB and read 499 MB of shuffle data for 0.06 GB of tables.
Evidence: the plan joined payments with bookings twice, shuffled all amounts a second time for the totals of days, and shuffled all ends twice before it compared them.
Fix: running totals and the totals of days now come from one shuffle, and so do the ends within a stretch and the totals of stretches; refunds are filtered before copies are dropped. No table is broadcast by a hint.
Effect: at 1 GB of input CPU 1107 -> 717 s, shuffle 3.96 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.57 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 4807 -> 2745 s, shuffle 25.36 -> 13.10 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 3.42 GB, longest task 48 -> 19 s, peak JVM execution memory of a task 910 -> 709 MB; with hot keys, at 1 GB of input CPU 1567 -> 866 s, shuffle 3.75 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.57 GB, longest task 69 -> 12 s, peak JVM execution memory of a task 470 -> 277 MB.

@@ -19,12 +19,12 @@ STRETCH = 1_000_000  # money that one task looks at together for one guest
 _MONEY = "decimal(38,2)"
 
 
-def _debts(bookings: DataFrame, rooms: DataFrame, payments: DataFrame, room_rates: DataFrame) -> DataFrame:
+def _debts(bookings: DataFrame, rooms: DataFrame, refunds: DataFrame, room_rates: DataFrame) -> DataFrame:
     """What each booking of a known guest costs: its nights at the rates offered, and refunds paid out."""
     nights = nightly_rates(bookings, room_rates).groupBy("booking_id").agg(
         F.sum("nightly_rate").alias("rated"), F.count_if(F.col("nightly_rate").isNull()).alias("unrated")
     )
-    refunds = payments.where("amount < 0").groupBy("booking_id").agg((-F.sum("amount")).alias("refunded"))
+    refunds = refunds.groupBy("booking_id").agg((-F.sum("amount")).alias("refunded"))
     amount = (
         F.coalesce("rated", F.lit(0)) + F.coalesce(F.col("unrated") * F.col("price_per_night"), F.lit(0)) + F.coalesce("refunded", F.lit(0))
     )
@@ -37,15 +37,21 @@ def _debts(bookings: DataFrame, rooms: DataFrame, payments: DataFrame, room_rate
 
 
 def _ends(amounts: DataFrame, key: str) -> DataFrame:
-    """Where each amount above 0 ends when a guest's amounts are added up by day and ``key``."""
-    amounts = amounts.where("amount > 0")
+    """Where each amount ends when a guest's amounts are added up by day and ``key``; NULL without a day.
+
+    Running totals within a day and the totals of days come from one shuffle of
+    the amounts. The join is a left join, as an inner join would filter only one
+    of these two uses and Spark would then shuffle the amounts for each.
+    """
+    day = Window.partitionBy("customer_id", "day").orderBy(key)
+    so_far = amounts.select(
+        "customer_id", "day", key, F.sum("amount").over(day).alias("so_far"), F.lead(F.lit(1)).over(day).isNull().alias("closes_day")
+    )
     guest = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = amounts.groupBy("customer_id", "day").agg(F.sum("amount").alias("total")).select(
-        "customer_id", "day", F.coalesce(F.sum("total").over(guest), F.lit(0)).alias("before")
+    days = so_far.where("closes_day").select("customer_id", "day", F.coalesce(F.sum("so_far").over(guest), F.lit(0)).alias("before"))
+    return so_far.join(days, ["customer_id", "day"], "left").select(
+        "customer_id", (F.col("before") + F.col("so_far")).cast(_MONEY).alias("end"), key
     )
-    so_far = F.sum("amount").over(Window.partitionBy("customer_id", "day").orderBy(key))
-    ends = amounts.withColumn("so_far", so_far).join(days, ["customer_id", "day"])
-    return ends.select("customer_id", (F.col("before") + F.col("so_far")).cast(_MONEY).alias("end"), key)
 
 
 def settled_balances(
@@ -59,29 +65,29 @@ def settled_balances(
     What stays unpaid has no ``payment_id``, what is left over no ``booking_id``.
     Re-delivered payments count once. Bookings without a guest are left out.
     """
-    payments = payments.select("payment_id", "booking_id", "amount", F.col("payment_date").alias("day")).dropDuplicates(["payment_id"])
+    payments = payments.select("payment_id", "booking_id", "amount", F.col("payment_date").alias("day"))
+    refunds, paid = (payments.where(kind).dropDuplicates(["payment_id"]) for kind in ("amount < 0", "amount > 0"))
+    debts = _debts(bookings, rooms, refunds, room_rates).where("amount > 0")
     guests = bookings.where("customer_id IS NOT NULL").select("booking_id", "customer_id")
-    credits = payments.where("amount > 0").join(guests, "booking_id").select("customer_id", "day", "payment_id", "amount")
-    ends = _ends(_debts(bookings, rooms, payments, room_rates), "booking_id").unionByName(_ends(credits, "payment_id"), allowMissingColumns=True)
-    points = ends.groupBy("customer_id", "end").agg(F.max("booking_id").alias("booking_id"), F.max("payment_id").alias("payment_id"))
-    points = points.withColumn("stretch", F.floor(F.col("end") / stretch))
+    credits = paid.join(guests, "booking_id").select("customer_id", "day", "payment_id", "amount")
+    ends = _ends(debts, "booking_id").unionByName(_ends(credits, "payment_id"), allowMissingColumns=True)
     ids = ["booking_id", "payment_id"]
 
-    # The nearest ends within a stretch, and those of the stretches before and after it.
-    inside = Window.partitionBy("customer_id", "stretch").orderBy("end")
-    found = points.select(
-        "customer_id", "stretch", "end", F.lag("end").over(inside).alias("start"),
-        *[F.first(c, ignorenulls=True).over(inside.rowsBetween(0, Window.unboundedFollowing)).alias(c) for c in ids],
-    )
-    guest = Window.partitionBy("customer_id").orderBy("stretch")
-    stretches = points.groupBy("customer_id", "stretch").agg(
-        F.max("end").alias("last"), *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col("end"))).alias(c) for c in ids]
+    # From the last end of a stretch back to its first: the end before each, and the nearest debt and payment that end there or later.
+    inside = Window.partitionBy("customer_id", "stretch").orderBy(F.desc("end"))
+    found = ends.withColumn("stretch", F.floor(F.col("end") / stretch)).select(
+        "customer_id", "stretch", "end", F.lead("end").over(inside).alias("start"),
+        *[F.last(c, ignorenulls=True).over(inside).alias(c) for c in ids],
     )
+    # The same for whole stretches, for what lies beyond the borders of each.
+    guest = Window.partitionBy("customer_id").orderBy(F.desc("stretch"))
+    stretches = found.groupBy("customer_id", "stretch").agg(F.max("end").alias("last"), *[F.min_by(c, "end").alias(c) for c in ids])
     around = stretches.select(
-        "customer_id", "stretch", F.lag("last").over(guest).alias("before"),
-        *[F.first(c, ignorenulls=True).over(guest.rowsBetween(1, Window.unboundedFollowing)).alias(f"later_{c}") for c in ids],
+        "customer_id", "stretch", F.lead("last").over(guest).alias("before"),
+        *[F.last(c, ignorenulls=True).over(guest.rowsBetween(Window.unboundedPreceding, -1)).alias(f"later_{c}") for c in ids],
     )
     start = F.coalesce("start", "before", F.lit(0))
-    return found.join(around, ["customer_id", "stretch"]).select(
+    settled = found.join(around, ["customer_id", "stretch"], "left").select(
         "customer_id", *[F.coalesce(c, f"later_{c}").alias(c) for c in ids], (F.col("end") - start).cast(_MONEY).alias("settled")
     )
+    return settled.where("settled > 0")  # a debt and a payment that end together are one row

@@ -139,3 +139,33 @@ def test_settled_balances_by_hand(spark):
     # Owed: 200 for the first stay, 20 refunded, 80 for the last. Paid: 150 and 30.
     expected = [(7, 1, 1, 150), (7, 1, 3, 30), (7, 1, None, 20), (7, 3, None, 20), (7, 2, None, 80)]
     same_rows([tuple(r) for r in balances.settled_balances(*frames).collect()], expected)
+
+
+def test_settled_balances_of_odd_rows(spark):
+    day = dt.date(2024, 5, 1)
+    bookings = [(1, 7, 1, day, day + dt.timedelta(2), "Confirmed", None, None), (2, None, 1, day, day + dt.timedelta(2), "Confirmed", None, None)]
+    # Paid for no booking, by no known guest, nothing, no known amount, and three times the same payment.
+    paid = [(1, None, 50), (2, 2, 50), (3, 1, 0), (4, 1, None), *[(5, 1, 200)] * 3]
+    payments = [(i, booking, None if amount is None else Decimal(amount), day, None, "cash", None) for i, booking, amount in paid]
+    tables = {"bookings": bookings, "rooms": [(1, "Suite", Decimal(100), None)], "payments": payments, "room_rates": []}
+    frames = [spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in tables.items()]
+    same_rows([tuple(r) for r in balances.settled_balances(*frames).collect()], [(7, 1, 5, 200)])
+    assert not balances.settled_balances(*[f.limit(0) for f in frames]).collect()
+    # A booking that stands in its table twice counts twice, for what is owed and for what is paid.
+    twice = balances.settled_balances(frames[0].union(frames[0]), *frames[1:]).collect()
+    same_rows([tuple(r) for r in twice], [(7, 1, 5, 400), (7, 1, None, 400)])
+
+
+def test_settled_balances_shuffle_amounts_once_for_each_step(spark):
+    t, setting = HotelTables(spark, data_path("sf0.001")), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as with tables that are too large to broadcast
+    try:
+        found = balances.settled_balances(t.bookings, t.rooms, t.payments, t.room_rates)
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set(setting, before)
+    shuffles = [re.findall(rf"(?<!, )Exchange hashpartitioning\(customer_id#\d+L?, {key}#", plan) for key in ("day", "stretch")]
+    # Debts and payments each by day, with the totals of the days; then both by stretch, with what lies around each.
+    assert [len(found) for found in shuffles] == [4, 2]
