@@ -20,6 +20,8 @@ import json
 
 import numpy as np
 
+from staylens.llm.buffers import ranges
+
 WIDEST = 64
 _ID, _PAD = (1 << 31) - 1, (1 << 31) - 1
 _NEVER = np.int64((1 << 62) - 1)
@@ -73,36 +75,38 @@ class PairTable:
 
 
 class BytePairEncoder:
-    """Encodes pieces given as arrays of first ids (one for each byte)."""
+    """Encodes many pieces that stand one after another in one array, with one first id for each byte."""
 
     def __init__(self, left, right, rank, merged):
         self.pairs = PairTable(left, right, rank, merged)
         self.by_pair = None
         self._merges = (left, right, rank, merged)
 
-    def encode(self, pieces: list[np.ndarray]) -> list[np.ndarray]:
-        """Ids of each piece after all merges."""
-        out: list[np.ndarray] = [None] * len(pieces)
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    def encode_texts(self, texts: list[str], first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`encode` for texts; ``first`` has the first id of each byte."""
+        pieces = [t.encode() for t in texts]
+        return self.encode(first[np.frombuffer(b"".join(pieces), np.uint8)], np.fromiter(map(len, pieces), np.int64, len(pieces)))
+
+    def encode(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces after all merges, and how many each piece has."""
+        starts, counts, out = np.cumsum(lengths) - lengths, lengths.copy(), ids.astype(np.uint32)
         for i in np.flatnonzero(lengths > WIDEST).tolist():
-            out[i] = self._long(pieces[i])
+            merged = self._long(ids[starts[i] : starts[i] + lengths[i]])
+            out[starts[i] : starts[i] + len(merged)], counts[i] = merged, len(merged)
         order = np.argsort(lengths, kind="stable")
-        order = order[lengths[order] <= WIDEST]
-        for i in order[: np.searchsorted(lengths[order], 2)].tolist():
-            out[i] = pieces[i].astype(np.uint32)
         cuts = np.searchsorted(lengths[order], [2, 5, 9, 13, 17, 25, 33, WIDEST + 1])
         for a, b in zip(cuts, cuts[1:]):
             for at in range(a, b, 20_000):
-                rows = order[at : min(b, at + 20_000)]
-                self._matrix(rows, lengths[rows], pieces, out)
-        return out
-
-    def _matrix(self, rows, lengths, pieces, out) -> None:
-        if not len(rows):
-            return
-        ids = np.full((len(rows), int(lengths.max())), _PAD, np.int64)
-        ids[np.arange(ids.shape[1]) < lengths[:, None]] = np.concatenate([pieces[i] for i in rows.tolist()])
-        lengths = lengths.copy()
+                self._matrix(order[at : min(b, at + 20_000)], starts, counts, out)
+        place = np.arange(len(ids)) - np.repeat(starts, lengths)
+        return out[place < np.repeat(counts, lengths)], counts
+
+    def _matrix(self, rows, starts, counts, out) -> None:
+        """Merge the pieces ``rows``, each in its place of ``out``, and set their ``counts``."""
+        lengths = counts[rows]
+        ids = np.full((len(rows), int(lengths.max())), _PAD, np.int32)
+        inside = np.arange(ids.shape[1]) < lengths[:, None]
+        ids[inside] = out[ranges(starts[rows], lengths)]
         merges = self.pairs.find(ids[:, :-1].ravel(), ids[:, 1:].ravel()).reshape(len(rows), -1)
         while True:
             each = np.arange(len(rows))
@@ -110,8 +114,8 @@ class BytePairEncoder:
             best = merges[each, at] if merges.shape[1] else np.full(len(rows), _NEVER)
             done = best == _NEVER
             if done.any():
-                for row, n, own in zip(rows[done].tolist(), lengths[done].tolist(), ids[done].astype(np.uint32)):
-                    out[row] = own[:n]
+                counts[rows[done]] = n = lengths[done]
+                out[ranges(starts[rows[done]], n)] = ids[done][np.arange(ids.shape[1]) < n[:, None]]
                 going = ~done
                 rows, lengths, ids, merges, at, best = (x[going] for x in (rows, lengths, ids, merges, at, best))
                 each = np.arange(len(rows))

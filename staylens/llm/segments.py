@@ -28,7 +28,7 @@ LONGEST_REMEMBERED = 64
 # Letters with contractions, numbers, punctuation, and white space that leaves its last character to a following word.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_UNEVEN_SPACE = re.compile(r" \s|\s |^\s|\s$")
+_UNEVEN_SPACE = re.compile(r" (?:\s|(?<=\s ))")  # starts with the space itself, which the search can jump to
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -77,7 +77,8 @@ def spaced_segments(text: str) -> list:
 
     The first one comes as a 1-tuple: it has no space before it, the others have.
     """
-    parts = _LONE_SPACE.split(text) if _UNEVEN_SPACE.search(text) else text.split(" ")
+    uneven = text[:1].isspace() or text[-1:].isspace() or _UNEVEN_SPACE.search(text)
+    parts = _LONE_SPACE.split(text) if uneven else text.split(" ")
     parts[0] = (parts[0],)
     return parts
 
@@ -88,9 +89,11 @@ def segment_text(segment) -> str:
 
 def encode_distinct(groups: list[list[str]], known: dict, encode: Callable[[list[str]], list]) -> list[list]:
     """``encode`` applied once to each distinct piece that ``known`` lacks, and given back per group."""
-    new = list(set(chain.from_iterable(groups)).difference(known))
-    found = dict(zip(new, encode(new)))
-    return [[known[p] if p in known else found[p] for p in group] for group in groups]
+    pieces = set(chain.from_iterable(groups))
+    new = list(pieces.difference(known))
+    found = {p: known[p] for p in pieces if p in known}
+    found.update(zip(new, encode(new)))
+    return [list(map(found.__getitem__, group)) for group in groups]
 
 
 @functools.lru_cache(maxsize=2)
@@ -106,7 +109,9 @@ def rank_memory(content: bytes, pattern: str = SPLIT_PATTERN) -> SegmentMemory:
             continue  # part of a character, never a whole piece
 
     def merge(pieces: list[str]) -> list[bytes]:
-        return [ids.tobytes() for ids in encoder.encode([first[np.frombuffer(p.encode(), np.uint8)] for p in pieces])]
+        ids, counts = encoder.encode_texts(pieces, first)
+        data, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(counts)).tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
 
     def solve(segments: list) -> list[bytes]:
         return [b"".join(ids) for ids in encode_distinct([find(segment_text(s)) for s in segments], whole, merge)]

@@ -33,8 +33,8 @@ def whole_tokens(content: bytes) -> list[str]:
             tokens.append(bytes(map(value.__getitem__, token)).decode())
         except UnicodeDecodeError:
             continue  # part of a character, never a whole piece
-    merged = encoder.encode([first[np.frombuffer(t.encode(), np.uint8)] for t in tokens])
-    return sorted(t for t, ids in zip(tokens, merged) if len(ids) == 1)
+    _, counts = encoder.encode_texts(tokens, first)
+    return sorted(t for t, n in zip(tokens, counts.tolist()) if n == 1)
 
 
 @functools.lru_cache(maxsize=1)
@@ -43,7 +43,7 @@ def _count_memory(content: bytes, whole: tuple[str, ...]) -> SegmentMemory:
     find, single = regex.compile(SPLIT_PATTERN).findall, dict.fromkeys(whole, 1)
 
     def merge(pieces: list[str]) -> list[int]:
-        return [len(ids) for ids in encoder.encode([first[np.frombuffer(p.encode(), np.uint8)] for p in pieces])]
+        return encoder.encode_texts(pieces, first)[1].tolist()
 
     def solve(segments: list) -> list[int]:
         known = [single.get(segment_text(s)) for s in segments]

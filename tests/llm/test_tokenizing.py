@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import base64
 import os
+import random
+import re
 
 import numpy as np
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from staylens.llm import byte_pairs, token_counts
-from staylens.llm.segments import SPLIT_PATTERN
+from staylens.llm import bpe, byte_pairs, token_counts
+from staylens.llm.segments import SPLIT_PATTERN, spaced_segments
 from tests.conftest import data_path
 from tests.llm.rows import ODD_TEXTS, documents
 
@@ -49,3 +51,23 @@ def test_empty_table(spark):
     none = documents(spark, [])
     assert token_counts.count_tokens(none, os.path.join(FOLDER, "byte_bpe_50k.json")).count() == 0
     assert byte_pairs.decode(byte_pairs.encode(none, RANKS), RANKS).count() == 0
+
+
+def test_pieces_of_all_lengths_are_encoded_in_one_array():
+    rng = random.Random(3)
+    encoder, first, ranks = bpe.rank_encoder(bpe.read_file(RANKS))
+    library = tiktoken.Encoding("own", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    pieces = ["", "a", *("".join(rng.choices("aehinst é", k=n)) for n in [*range(1, 90), 500]), ""]
+    ids, counts = encoder.encode_texts(pieces, first)
+    expected = [library.encode_ordinary(p) for p in pieces]
+    assert counts.tolist() == [len(e) for e in expected]
+    assert ids.tolist() == [i for e in expected for i in e]
+    assert [len(x) for x in encoder.encode_texts([], first)] == [0, 0]
+
+
+def test_texts_are_cut_at_lone_spaces_only():
+    rng = random.Random(4)
+    for _ in range(20_000):
+        text = "".join(rng.choices("ab  \n\t\u3000\xa0", k=rng.randrange(1, 8)))
+        first, *others = spaced_segments(text)
+        assert [*first, *others] == re.split(r"(?<=\S) (?=\S)", text)
