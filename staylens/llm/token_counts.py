op2_token_counts: split the new words of a slice as one text

Symptom: op2_token_counts spent most of its CPU time in Python on words met for the first time.
Evidence: in a profile the split pattern ran 677,000 times over 26 MB of text, once for each new word, and each word then got lists and a sum of its own.
Fix: words with a lone space before them are joined, split by one call and counted from running totals; other segments are split one by one as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 713 -> 481 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 59 -> 38 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5892 -> 4174 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 136 -> 102 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 270 -> 219 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import re
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -46,10 +47,18 @@ def _count_memory(content: bytes, whole: tuple[str, ...]) -> SegmentMemory:
         return encoder.encode_texts(pieces, first)[1].tolist()
 
     def solve(segments: list) -> list[int]:
-        known = [single.get(segment_text(s)) for s in segments]
-        rest = [s for s, n in zip(segments, known) if n is None]
-        merged = iter(encode_distinct([find(segment_text(s)) for s in rest], single, merge))
-        return [n or sum(next(merged)) for n in known]
+        texts = list(map(segment_text, segments))
+        rest = [t for t in texts if t not in single]
+        # No piece crosses a lone space, so segments with one before and a character at their end are split as one text.
+        joined = [t[0] == " " and not t[1:2].isspace() and not t[-1].isspace() for t in rest]
+        spaced, others = list(compress(rest, joined)), [t for t, j in zip(rest, joined) if not j]
+        pieces = find("".join(spaced))
+        counts, *other_counts = encode_distinct([pieces, *map(find, others)], single, merge)
+        piece_ends, segment_ends = (np.cumsum(list(map(len, x)), dtype=np.int64) for x in (pieces, spaced))
+        so_far = np.cumsum(counts, dtype=np.int64)[np.searchsorted(piece_ends, segment_ends)]
+        found = dict(zip(spaced, np.diff(so_far, prepend=0).tolist()))
+        found.update(zip(others, map(sum, other_counts)))
+        return [single.get(t) or found[t] for t in texts]
 
     return SegmentMemory(solve)
 

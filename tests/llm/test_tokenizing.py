@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from staylens.llm import bpe, byte_pairs, token_counts
+from staylens.llm import bpe, byte_pairs, segments, token_counts
 from staylens.llm.segments import SPLIT_PATTERN, spaced_segments
 from tests.conftest import data_path
 from tests.llm.rows import ODD_TEXTS, documents
@@ -71,3 +71,21 @@ def test_texts_are_cut_at_lone_spaces_only():
         text = "".join(rng.choices("ab  \n\t\u3000\xa0", k=rng.randrange(1, 8)))
         first, *others = spaced_segments(text)
         assert [*first, *others] == re.split(r"(?<=\S) (?=\S)", text)
+
+
+def test_new_words_are_split_together_and_counted_apart(monkeypatch):
+    file, rng, calls = os.path.join(FOLDER, "byte_bpe_50k.json"), random.Random(5), []
+
+    def encode_distinct(groups, known, encode):
+        calls.append(len(groups))
+        return segments.encode_distinct(groups, known, encode)
+
+    monkeypatch.setattr(token_counts, "encode_distinct", encode_distinct)
+    content, library = bpe.read_file(file), Tokenizer.from_file(file)
+    memory = token_counts._count_memory.__wrapped__(content, tuple(token_counts.whole_tokens(content)))
+    for letters in ("xqzé,'s1", "xqzé  \n\u3000"):  # made-up words, with and without uneven white space
+        texts = [" ".join("".join(rng.choices(letters, k=rng.randrange(1, 9))) for _ in range(40)) for _ in range(30)]
+        cut = [spaced_segments(t) for t in texts]
+        memory.learn(cut)
+        assert [sum(map(memory.__getitem__, t)) for t in cut] == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert calls[0] <= 1 + 30  # all words with a space before them, and the first word of each text
